@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.operators import lifecycle
-from runledger.plans import monitoring
+from runledger.operators import audits, lifecycle
+from runledger.plans import analytics, monitoring
+from runledger.sources import landing
 from runledger.schemas import APPLICATION_TABLE, JOB_TABLE, STAGE_TABLE
 from runledger.session import configure
 from runledger.sources.tables import read_parquet_table
@@ -107,3 +108,129 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         _table(spark, base_dir, JOB_TABLE),
         _table(spark, base_dir, STAGE_TABLE),
     )
+
+
+# Analytics over the stored tables -----------------------------------------
+
+
+def _apps(spark, base_dir):
+    return _table(spark, base_dir, APPLICATION_TABLE)
+
+
+def _jobs(spark, base_dir):
+    return _table(spark, base_dir, JOB_TABLE)
+
+
+def _stages(spark, base_dir):
+    return _table(spark, base_dir, STAGE_TABLE)
+
+
+def daily_app_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.daily_app_rollup(_apps(spark, base_dir))
+
+
+def job_failure_rate_by_app_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.job_failure_rate_by_app_name(_jobs(spark, base_dir), _apps(spark, base_dir))
+
+
+def failed_job_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.failed_job_details(_jobs(spark, base_dir), _apps(spark, base_dir), _stages(spark, base_dir))
+
+
+def job_stage_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.job_stage_rollup(_stages(spark, base_dir))
+
+
+def stage_retry_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.stage_retry_summary(_stages(spark, base_dir))
+
+
+def spill_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.spill_hotspots(_stages(spark, base_dir))
+
+
+def cpu_efficiency_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.cpu_efficiency_by_app(_stages(spark, base_dir))
+
+
+def top_shuffle_apps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_shuffle_apps(_apps(spark, base_dir))
+
+
+def slowest_jobs_per_app_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.slowest_jobs_per_app_name(_jobs(spark, base_dir), _apps(spark, base_dir))
+
+
+def job_concurrency_peak(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.job_concurrency_peak(_jobs(spark, base_dir))
+
+
+def running_apps_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.running_apps_hourly(_apps(spark, base_dir))
+
+
+def app_totals_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.app_totals_consistency(_apps(spark, base_dir), _stages(spark, base_dir))
+
+
+def job_duration_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.job_duration_percentiles(_jobs(spark, base_dir))
+
+
+def stage_runtime_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.stage_runtime_quantiles(_stages(spark, base_dir))
+
+
+def daily_active_apps_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.daily_active_apps_approx(_jobs(spark, base_dir))
+
+
+def run_duration_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.run_duration_regression(_apps(spark, base_dir))
+
+
+def stage_runtime_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.stage_runtime_anomalies(_stages(spark, base_dir))
+
+
+def runtime_input_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.runtime_input_fit(_apps(spark, base_dir))
+
+
+def job_duration_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.job_duration_histogram(_jobs(spark, base_dir))
+
+
+# Audits --------------------------------------------------------------------
+
+
+def duplicate_key_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.duplicate_key_audit(_apps(spark, base_dir), _jobs(spark, base_dir), _stages(spark, base_dir))
+
+
+def orphan_records_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.orphan_records_audit(_apps(spark, base_dir), _jobs(spark, base_dir), _stages(spark, base_dir))
+
+
+def merge_conflicts_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    records = landing.normalize_applications(_table(spark, base_dir, "landing_lines"))
+    return audits.merge_conflicts_report(records, _apps(spark, base_dir))
+
+
+# Landing files -------------------------------------------------------------
+
+
+def normalize_applications(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.normalize_applications(_table(spark, base_dir, "landing_lines"))
+
+
+def normalize_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.normalize_jobs(_table(spark, base_dir, "landing_lines"))
+
+
+def normalize_stages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.normalize_stages(_table(spark, base_dir, "landing_lines"))
+
+
+def landing_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.landing_rejects(_table(spark, base_dir, "landing_lines"))

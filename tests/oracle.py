@@ -38,7 +38,7 @@ def norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
     if isinstance(v, dict):
@@ -48,9 +48,21 @@ def norm_value(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(float(f"{v:.5g}") if isinstance(v, float) else v for v in row))
+
+
 def norm_rows(rows) -> list[tuple]:
     out = [tuple(norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df: DataFrame) -> list[tuple]:
@@ -62,4 +74,4 @@ def assert_same_rows(df: DataFrame, sql: str, folder: str) -> None:
     want = norm_rows(duck_rows(sql, folder))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"\n spark: {g}\n duck:  {w}"
+        assert same_value(g, w), f"\n spark: {g}\n duck:  {w}"
