@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators import audits, lifecycle
 from runledger.plans import analytics, monitoring
-from runledger.sources import landing
+from runledger.sources import driver_log, eventlog, landing
 from runledger.schemas import APPLICATION_TABLE, JOB_TABLE, STAGE_TABLE
 from runledger.session import configure
 from runledger.sources.tables import read_parquet_table
@@ -234,3 +234,38 @@ def normalize_stages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def landing_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.landing_rejects(_table(spark, base_dir, "landing_lines"))
+
+
+# Event logs and driver logs --------------------------------------------------
+
+
+def _eventlog_lines(spark, base_dir):
+    return _table(spark, base_dir, "eventlog_lines")
+
+
+def _driver_lines(spark, base_dir):
+    return _table(spark, base_dir, "driver_log_lines")
+
+
+def read_eventlog_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eventlog.read_eventlog_events(_eventlog_lines(spark, base_dir))
+
+
+def eventlog_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eventlog.eventlog_inventory(_eventlog_lines(spark, base_dir))
+
+
+def eventlog_stage_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eventlog.eventlog_stage_failures(_eventlog_lines(spark, base_dir))
+
+
+def parse_metric_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return driver_log.parse_metric_log(_driver_lines(spark, base_dir))
+
+
+def metric_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return driver_log.metric_log_rejects(_driver_lines(spark, base_dir))
+
+
+def driver_log_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return driver_log.driver_log_error_summary(_driver_lines(spark, base_dir))
