@@ -63,17 +63,18 @@ def drop_after_app_end(events: DataFrame) -> DataFrame:
     return gate_events(events, distinct=False).drop(END_MS)
 
 
+def app_start_records_from_kept(kept: DataFrame) -> DataFrame:
+    """Application-start records from gated, de-duplicated events."""
+    return kept.filter(_kind(APP_START)).select(
+        F.col(APP).alias("app_id"),
+        clean_text("app_name").alias("app_name"),
+        F.col(T_MS).alias("time"),
+    )
+
+
 def app_start_records(events: DataFrame) -> DataFrame:
     """One ``(app_id, app_name, time)`` record per kept distinct APP_START event."""
-    return (
-        gate_events(events)
-        .filter(_kind(APP_START))
-        .select(
-            F.col(APP).alias("app_id"),
-            clean_text("app_name").alias("app_name"),
-            F.col(T_MS).alias("time"),
-        )
-    )
+    return app_start_records_from_kept(gate_events(events))
 
 
 def stage_job_links_from_kept(kept: DataFrame) -> DataFrame:

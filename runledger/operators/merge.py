@@ -52,16 +52,24 @@ def earliest_created_order(extra: list[str] = ()) -> list[Column]:
 
 
 def unseen_records(
-    stored: DataFrame, records: DataFrame, table: str, order: list[Column] | None = None
+    stored: DataFrame,
+    records: DataFrame,
+    table: str,
+    order: list[Column] | None = None,
+    carry: list[str] = (),
 ) -> DataFrame:
-    """Records of ``table``'s shape whose complete key is not yet stored, one per key."""
+    """Records of ``table``'s shape whose complete key is not yet stored, one per key.
+
+    ``carry`` names extra record columns (e.g. the source file) kept on the
+    chosen record, after the table's columns.
+    """
     keys = TABLE_KEYS[table]
     columns = column_names(TABLE_SCHEMAS[table])
     candidates = first_per_key(
         records.filter(complete_keys(records, keys)),
         keys,
         order if order is not None else earliest_created_order(),
-        columns,
+        columns + [c for c in carry if c not in columns],
     )
     stored_keys = stored.select(*keys).filter(complete_keys(stored, keys))
     return candidates.join(stored_keys, keys, "left_anti")

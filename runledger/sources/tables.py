@@ -121,6 +121,23 @@ class MetricStore:
         return location
 
 
+    # Rejected input lines, kept aside per source with their reason -------------
+
+    def rejects_path(self, source: str) -> str:
+        return f"{self.root}/_rejects/{source}"
+
+    def quarantine(self, source: str, rejects: DataFrame, key: list[str]) -> None:
+        """Append rejected lines not kept aside before (by ``key``), so a rerun adds nothing."""
+        path = self.rejects_path(source)
+        # An empty dataset with the rejects' schema, written only if none exists yet.
+        rejects.limit(0).write.mode("ignore").parquet(path)
+        known = self.spark.read.schema(rejects.schema).parquet(path).select(*key)
+        rejects.join(known, key, "left_anti").write.mode("append").parquet(path)
+
+    def rejects(self, source: str) -> DataFrame:
+        return self.spark.read.parquet(self.rejects_path(source))
+
+
 def read_metric_table(store: MetricStore, table: str) -> DataFrame:
     """Scan one stored metric table of a namespace."""
     return store.read(table)
