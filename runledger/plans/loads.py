@@ -14,6 +14,9 @@ three record sets are built from the same gated events.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -37,18 +40,32 @@ from runledger.sources.tables import MetricStore
 LOAD_COLUMNS = ["table_name", "rows_read", "rows_inserted"]
 
 
+def observed_count(obs: Observation) -> int:
+    """The count an observation collected during a completed action.
+
+    When adaptive execution finds an input empty it prunes the plan,
+    observation node included, and no metrics arrive; the count is then 0.
+    """
+    try:
+        value = obs.get.get("n")
+    except Py4JJavaError:
+        return 0
+    return int(value or 0)
+
+
 def insert_records(
     store: MetricStore, table: str, records: DataFrame, order: list[Column] | None = None
 ) -> tuple[int, int]:
     """Insert the unseen records into ``table``; return (records read, rows inserted)."""
-    read_obs = Observation(f"read_{table}")
-    ins_obs = Observation(f"inserted_{table}")
+    tag = uuid.uuid4().hex[:8]
+    read_obs = Observation(f"read_{table}_{tag}")
+    ins_obs = Observation(f"inserted_{table}_{tag}")
     counted = records.observe(read_obs, F.count(F.lit(1)).alias("n"))
     inserted = unseen_records(store.read(table), counted, table, order).observe(
         ins_obs, F.count(F.lit(1)).alias("n")
     )
     store.append(table, inserted)
-    return int(read_obs.get.get("n") or 0), int(ins_obs.get.get("n") or 0)
+    return observed_count(read_obs), observed_count(ins_obs)
 
 
 def _report(store: MetricStore, rows: list[tuple]) -> DataFrame:

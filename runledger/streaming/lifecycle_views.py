@@ -1,0 +1,196 @@
+"""Lifecycle records maintained from a stream of lifecycle events.
+
+Events may arrive late, out of order and repeated, and an application's end
+can arrive after events that it gates.  The maintained views therefore keep
+every event (the event store) and, per micro-batch, recompute the records of
+the applications the batch touched with the same operators the batch jobs
+use.  The current value of a view is each application's rows from its latest
+revision, so after the stream has consumed a table the views equal the batch
+results over that table, however the rows were split into runs.
+
+Layout below ``root`` (a shared folder):
+
+- ``events/batch_id=<n>/app_bucket=<b>/``: the raw events of micro-batch n,
+  bucketed by a hash of the application id so a recompute reads only the
+  buckets of the touched applications (partition pruning);
+- ``views/<view>/batch_id=<n>/``: records of the applications touched by n;
+- ``revisions/batch_id=<n>/``: the applications touched by n, written last,
+  which commits the micro-batch;
+- ``alerts/batch_id=<n>/``: failed jobs first seen in micro-batch n.
+
+Every write of micro-batch n overwrites its own ``batch_id=<n>`` folder, so a
+micro-batch replayed after a failure rewrites the same files and nothing is
+counted twice.  Progress (which input files were consumed) lives in the
+streaming query's checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from runledger.operators.lifecycle import (
+    _app_fold,
+    _context_columns,
+    application_records_from_kept,
+    gate_events,
+    job_records_from_kept,
+    stage_records_from_kept,
+)
+from runledger.schemas import LIFECYCLE_EVENTS, column_names
+
+APP = "spark_app_id"
+VIEWS = ["applications", "jobs", "stages", "context", "hourly"]
+
+
+class LifecycleViews:
+    """Application, job and stage records kept current from streamed lifecycle events."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    # Paths ---------------------------------------------------------------
+
+    def _dir(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
+
+    def _read(self, *parts: str, schema: str | None = None) -> DataFrame | None:
+        reader = self.spark.read.option("basePath", self._dir(*parts))
+        if schema:
+            reader = reader.schema(schema)
+        try:
+            return reader.parquet(self._dir(*parts))
+        except AnalysisException as err:  # nothing committed yet
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+
+    # Micro-batch ---------------------------------------------------------
+
+    def bucket_of(self, app) -> F.Column:
+        return F.pmod(F.xxhash64(app), F.lit(self.buckets)).cast("int")
+
+    def apply_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Fold one micro-batch of lifecycle events into the views (idempotent per batch id)."""
+        batch_dir = self._dir("events", f"batch_id={batch_id}")
+        events.select(*column_names(LIFECYCLE_EVENTS)).withColumn(
+            "app_bucket", self.bucket_of(F.col(APP))
+        ).write.mode("overwrite").partitionBy("app_bucket").parquet(batch_dir)
+        written = self.spark.read.parquet(batch_dir)
+        # Bounded by the number of buckets, so safe to bring to the driver for pruning.
+        touched_buckets = [r[0] for r in written.select("app_bucket").distinct().collect()]
+        if not touched_buckets:
+            return
+        touched = written.select(APP).distinct()
+        history = (
+            self.spark.read.option("basePath", self._dir("events"))
+            .parquet(self._dir("events"))
+            .filter(F.col("app_bucket").isin(touched_buckets))
+            .join(touched, APP, "left_semi")
+            .select(*column_names(LIFECYCLE_EVENTS))
+        )
+        kept = gate_events(history).persist()
+        try:
+            self._write_views(kept, batch_id)
+            self._write_alerts(batch_id)
+            touched.write.mode("overwrite").parquet(self._dir("revisions", f"batch_id={batch_id}"))
+        finally:
+            kept.unpersist()
+
+    def _write_views(self, kept: DataFrame, batch_id: int) -> None:
+        stages = stage_records_from_kept(kept)
+        hourly = stages.groupBy(APP, F.date_trunc("hour", "created_at").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("stage_attempts"),
+            F.sum("executor_run_time").alias("run_time_ms"),
+            F.sum(F.col("shuffle_read_bytes") + F.col("shuffle_write_bytes")).alias("shuffle_bytes"),
+            F.sum(F.col("memory_spilled") + F.col("disk_spilled")).alias("spilled_bytes"),
+        )
+        views = {
+            "applications": application_records_from_kept(kept),
+            "jobs": job_records_from_kept(kept),
+            "stages": stages,
+            "context": _app_fold(kept).select(APP, *_context_columns()),
+            "hourly": hourly,
+        }
+        for name, df in views.items():
+            df.write.mode("overwrite").parquet(self._dir("views", name, f"batch_id={batch_id}"))
+
+    def _write_alerts(self, batch_id: int) -> None:
+        jobs = self.spark.read.parquet(self._dir("views", "jobs", f"batch_id={batch_id}"))
+        failed = jobs.filter(F.col("status") == "FAILED").select(APP, "spark_job_id")
+        earlier = self._read("alerts")
+        if earlier is not None:
+            earlier_keys = earlier.filter(F.col("batch_id") < batch_id).select(APP, "spark_job_id")
+            failed = failed.join(
+                earlier_keys,
+                (failed[APP] == earlier_keys[APP]) & failed["spark_job_id"].eqNullSafe(earlier_keys["spark_job_id"]),
+                "left_anti",
+            )
+        failed.write.mode("overwrite").parquet(self._dir("alerts", f"batch_id={batch_id}"))
+
+    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        """Start maintaining the views from a streaming DataFrame of lifecycle events."""
+        writer = events.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+
+    # Current views -------------------------------------------------------
+
+    def current(self, name: str) -> DataFrame | None:
+        """Rows of a view from each application's latest committed revision."""
+        revisions = self._read("revisions")
+        rows = self._read("views", name)
+        if revisions is None or rows is None:
+            return None
+        latest = revisions.groupBy(APP).agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(latest, [APP, "batch_id"], "inner").drop("batch_id")
+
+    def _or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        view = self.current(name)
+        return view if view is not None else like.limit(0)
+
+    def application_metrics(self, like: DataFrame) -> DataFrame:
+        return self._or_empty("applications", like)
+
+    def job_metrics(self, like: DataFrame) -> DataFrame:
+        return self._or_empty("jobs", like)
+
+    def stage_metrics(self, like: DataFrame) -> DataFrame:
+        return self._or_empty("stages", like)
+
+    def hourly_stage_load(self) -> DataFrame:
+        hourly = self.current("hourly")
+        return hourly.groupBy("window_start").agg(
+            F.sum("stage_attempts").cast("bigint").alias("stage_attempts"),
+            F.sum("run_time_ms").cast("bigint").alias("run_time_ms"),
+            F.sum("shuffle_bytes").cast("bigint").alias("shuffle_bytes"),
+            F.sum("spilled_bytes").cast("bigint").alias("spilled_bytes"),
+            F.count(F.lit(1)).alias("applications"),
+        )
+
+    def failed_job_alerts(self) -> DataFrame:
+        """One alert per failed job: raised once, shown with the job's and application's current values."""
+        alerts = (
+            self._read("alerts")
+            .select(F.col(APP).alias("_a_app"), F.col("spark_job_id").alias("_a_job"))
+            .distinct()
+        )
+        jobs = self.current("jobs").filter(F.col("status") == "FAILED")
+        context = self.current("context").select(APP, "app_name")
+        raised = jobs.join(
+            alerts,
+            (F.col(APP) == F.col("_a_app")) & F.col("spark_job_id").eqNullSafe(F.col("_a_job")),
+            "left_semi",
+        )
+        joined = raised.join(context, APP, "left")
+        return joined.select(
+            APP,
+            "spark_job_id",
+            F.coalesce(F.col("app_name"), F.lit("unknown")).alias("app_name"),
+            "end_time",
+            "duration_ms",
+        )
