@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators import audits, lifecycle
-from runledger.plans import analytics, monitoring
+from runledger.plans import analytics, monitoring, workloads
 from runledger.sources import driver_log, eventlog, landing
 from runledger.schemas import APPLICATION_TABLE, JOB_TABLE, STAGE_TABLE
 from runledger.session import configure
@@ -197,6 +197,10 @@ def runtime_input_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.runtime_input_fit(_apps(spark, base_dir))
 
 
+def workload_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workloads.workload_clusters(_apps(spark, base_dir))
+
+
 def job_duration_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.job_duration_histogram(_jobs(spark, base_dir))
 

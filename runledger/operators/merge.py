@@ -81,22 +81,6 @@ def merge_result(stored: DataFrame, records: DataFrame, table: str, order: list[
     return stored.select(*columns).unionByName(unseen_records(stored, records, table, order).select(*columns))
 
 
-def merge_into_store(store, table: str, records: DataFrame, order: list[Column] | None = None) -> int:
-    """Append the unseen records to the stored table; return how many were inserted.
-
-    The insert count is observed during the write itself, so the records are
-    computed once.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation(f"insert_{table}")
-    inserted = unseen_records(store.read(table), records, table, order).observe(
-        obs, F.count(F.lit(1)).alias("n")
-    )
-    store.append(table, inserted)
-    return int(obs.get.get("n", 0) or 0)
-
-
 def dedupe_stage_rows(stages: DataFrame) -> DataFrame:
     """One stored stage row per complete key: earliest created_at (NULL last),
     then most non-NULL columns, then smallest spark_job_id (NULL last), then

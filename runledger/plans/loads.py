@@ -6,18 +6,16 @@ running a load twice (or rerunning one that failed half way) inserts nothing
 new.  Lines that cannot be loaded are kept aside in the store's rejects folder
 with a reason, and the rest of the load goes on.
 
-Counts are collected with ``DataFrame.observe`` on the write itself, so each
-record set is computed once per table.  Lifecycle folds are materialized once
-with ``checkpoint()`` (in the session's shared checkpoint folder) because all
-three record sets are built from the same gated events.
+The rows to insert are fixed with ``checkpoint()`` (in the session's shared
+checkpoint folder) before they are counted and appended.  Lifecycle folds are
+also materialized once with ``checkpoint()`` because all three record sets
+are built from the same gated events.
 """
 
 from __future__ import annotations
 
-import uuid
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.lifecycle import (
@@ -40,32 +38,20 @@ from runledger.sources.tables import MetricStore
 LOAD_COLUMNS = ["table_name", "rows_read", "rows_inserted"]
 
 
-def observed_count(obs: Observation) -> int:
-    """The count an observation collected during a completed action.
-
-    When adaptive execution finds an input empty it prunes the plan,
-    observation node included, and no metrics arrive; the count is then 0.
-    """
-    try:
-        value = obs.get.get("n")
-    except Py4JJavaError:
-        return 0
-    return int(value or 0)
-
-
 def insert_records(
     store: MetricStore, table: str, records: DataFrame, order: list[Column] | None = None
 ) -> tuple[int, int]:
-    """Insert the unseen records into ``table``; return (records read, rows inserted)."""
-    tag = uuid.uuid4().hex[:8]
-    read_obs = Observation(f"read_{table}_{tag}")
-    ins_obs = Observation(f"inserted_{table}_{tag}")
-    counted = records.observe(read_obs, F.count(F.lit(1)).alias("n"))
-    inserted = unseen_records(store.read(table), counted, table, order).observe(
-        ins_obs, F.count(F.lit(1)).alias("n")
-    )
-    store.append(table, inserted)
-    return observed_count(read_obs), observed_count(ins_obs)
+    """Insert the unseen records into ``table``; return (records read, rows inserted).
+
+    The rows to insert are fixed first (checkpointed), then counted and
+    appended, so a retried append writes exactly the same rows.
+    """
+    rows_read = records.count()
+    chosen = unseen_records(store.read(table), records, table, order).checkpoint(eager=True)
+    inserted = chosen.count()
+    if inserted:
+        store.append(table, chosen)
+    return rows_read, inserted
 
 
 def _report(store: MetricStore, rows: list[tuple]) -> DataFrame:
