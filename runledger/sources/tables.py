@@ -94,7 +94,13 @@ class MetricStore:
         return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}")
 
     def read(self, table: str) -> DataFrame:
-        """Scan a stored table (column pruning and filter pushdown apply)."""
+        """Scan a stored table (column pruning and filter pushdown apply).
+
+        The table's file listing is refreshed first: appends made from another
+        session (a streaming micro-batch runs in a cloned session) are not
+        visible through this session's cached listing otherwise.
+        """
+        self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
     def seed(self, table: str, rows: DataFrame) -> None:
@@ -105,6 +111,7 @@ class MetricStore:
         """Append rows in table column order, balanced into evenly sized files."""
         ordered = rows.select(*column_names(TABLE_SCHEMAS[table]))
         ordered.hint("rebalance").write.insertInto(self.qualified(table))
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def replace(self, table: str, rows: DataFrame) -> str:
         """Write a complete new copy of ``table`` and swap the catalog location to it.

@@ -117,29 +117,42 @@ def publish_views(store: MetricStore, views: LifecycleViews, run_id: str) -> Dat
     """Insert the views' current records into the stored tables; report the totals so far.
 
     Returns ``(table_name, rows_read, rows_inserted)``: records currently in
-    the views, and rows inserted by all publishes of these views.  Run ids
-    name each publish so a repeated publish of one run is not counted twice.
+    the views, and rows inserted by all publishes of these views.  Publish
+    when the delivered input is complete (for example after an
+    ``availableNow`` run drains a closed set of files): stored rows never
+    change, so a record published early keeps its early values.  A publish
+    is logged under ``run_id``; publishing the same run again inserts nothing.
     """
     spark = store.spark
-    empty = {t: store.read(t) for t in METRIC_TABLES}
+    schema = "table_name string, rows_read bigint, rows_inserted bigint"
+    log_dir = f"{views.root}/{PUBLISHED}"
+    log = _read_log(spark, log_dir)
+    done = log is not None and log.filter(F.col("run_id") == run_id).limit(1).count() > 0
+    like = {t: store.read(t) for t in METRIC_TABLES}
     current = {
-        APPLICATION_TABLE: views.application_metrics(empty[APPLICATION_TABLE]),
-        JOB_TABLE: views.job_metrics(empty[JOB_TABLE]),
-        STAGE_TABLE: views.stage_metrics(empty[STAGE_TABLE]),
+        APPLICATION_TABLE: views.application_metrics(like[APPLICATION_TABLE]),
+        JOB_TABLE: views.job_metrics(like[JOB_TABLE]),
+        STAGE_TABLE: views.stage_metrics(like[STAGE_TABLE]),
     }
-    rows = []
-    for table in METRIC_TABLES:
-        read, inserted = insert_records(store, table, current[table])
-        rows.append((table, read, inserted))
-    spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_inserted bigint").write.mode(
-        "overwrite"
-    ).parquet(f"{views.root}/{PUBLISHED}/run_id={run_id}")
-    log = spark.read.parquet(f"{views.root}/{PUBLISHED}")
+    if not done:
+        rows = []
+        for table in METRIC_TABLES:
+            read, inserted = insert_records(store, table, current[table])
+            rows.append((table, read, inserted))
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{log_dir}/run_id={run_id}")
+        log = _read_log(spark, log_dir)
+    reads = spark.createDataFrame([(t, current[t].count()) for t in METRIC_TABLES], "table_name string, rows_read bigint")
     totals = log.groupBy("table_name").agg(F.sum("rows_inserted").cast("bigint").alias("rows_inserted"))
-    latest = spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_inserted bigint").select(
-        "table_name", "rows_read"
-    )
-    return latest.join(totals, "table_name").select("table_name", "rows_read", "rows_inserted")
+    return reads.join(totals, "table_name").select("table_name", "rows_read", "rows_inserted")
+
+
+def _read_log(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 __all__ = ["LandingFileLoad", "DriverLogFileLoad", "EventLogFileLoad", "publish_views"]

@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Fixed schema of Spark's binaryFile source.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -30,7 +41,7 @@ def stream_text_files(
     trailing carriage return is dropped and the empty piece after a final
     line feed is not a line.
     """
-    reader = spark.readStream.format("binaryFile")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(pattern).select(F.col("path"), F.decode(F.col("content"), "UTF-8").alias("text"))
