@@ -171,32 +171,33 @@ def job_metrics(events: DataFrame) -> DataFrame:
 
 
 def _app_fold(kept: DataFrame) -> DataFrame:
-    """One conditional aggregation per application over gated distinct events.
+    """Per-application aggregation over gated distinct events.
 
     Produces the context (latest start and its cleaned name), the earliest
-    end, both activity counters and the eight resource totals in a single
-    hash aggregation.
+    end, both activity counters and the eight resource totals.  The counters
+    and totals are one fixed-width hash aggregation over all events; the
+    start, whose buffer holds a string, is picked by a separate aggregation
+    over the few APP_START rows and joined back on the application.
     """
     stage = _kind(STAGE_COMPLETED)
-    start = F.min(
-        F.when(
-            _kind(APP_START),
-            F.struct((-F.col(T_MS)).alias("neg_t"), clean_text("app_name").alias("name")),
-        )
-    ).alias("start")
     totals = [
         F.coalesce(
             F.sum(F.when(stage, metric_or_zero(F.col("metrics").getField(src)))), F.lit(0).cast("bigint")
         ).alias(total)
         for total, src in APP_TOTALS
     ]
-    return kept.groupBy(APP).agg(
-        start,
+    counters = kept.groupBy(APP).agg(
         F.min(F.when(_kind(APP_END), F.col(T_MS))).alias("end_ms"),
         F.count_if(_kind(JOB_START)).alias("total_jobs"),
         F.count_if(stage).alias("total_stages"),
         *totals,
     )
+    starts = (
+        kept.filter(_kind(APP_START))
+        .groupBy(APP)
+        .agg(F.min(F.struct((-F.col(T_MS)).alias("neg_t"), clean_text("app_name").alias("name"))).alias("start"))
+    )
+    return counters.join(starts, APP, "left")
 
 
 def _context_columns() -> list[Column]:
