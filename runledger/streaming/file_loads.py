@@ -128,11 +128,10 @@ def publish_views(store: MetricStore, views: LifecycleViews, run_id: str) -> Dat
     log_dir = f"{views.root}/{PUBLISHED}"
     log = _read_log(spark, log_dir)
     done = log is not None and log.filter(F.col("run_id") == run_id).limit(1).count() > 0
-    like = {t: store.read(t) for t in METRIC_TABLES}
     current = {
-        APPLICATION_TABLE: views.application_metrics(like[APPLICATION_TABLE]),
-        JOB_TABLE: views.job_metrics(like[JOB_TABLE]),
-        STAGE_TABLE: views.stage_metrics(like[STAGE_TABLE]),
+        APPLICATION_TABLE: views.application_metrics(),
+        JOB_TABLE: views.job_metrics(),
+        STAGE_TABLE: views.stage_metrics(),
     }
     if not done:
         rows = []

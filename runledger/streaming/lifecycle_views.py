@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runledger.operators.lifecycle import (
@@ -39,10 +40,42 @@ from runledger.operators.lifecycle import (
     job_records_from_kept,
     stage_records_from_kept,
 )
-from runledger.schemas import LIFECYCLE_EVENTS, column_names
+from runledger.schemas import APPLICATION_METRICS, JOB_METRICS, LIFECYCLE_EVENTS, STAGE_METRICS, column_names
 
 APP = "spark_app_id"
-VIEWS = ["applications", "jobs", "stages", "context", "hourly"]
+
+# Schemas of every folder of the view store; partition columns come last.
+_BATCH = T.StructField("batch_id", T.LongType())
+_BUCKET = T.StructField("app_bucket", T.IntegerType())
+VIEW_SCHEMAS = {
+    "applications": APPLICATION_METRICS,
+    "jobs": JOB_METRICS,
+    "stages": STAGE_METRICS,
+    "context": T.StructType(
+        [
+            T.StructField(APP, T.StringType()),
+            T.StructField("app_name", T.StringType()),
+            T.StructField("start_time_ms", T.LongType()),
+        ]
+    ),
+    "hourly": T.StructType(
+        [
+            T.StructField(APP, T.StringType()),
+            T.StructField("window_start", T.TimestampType()),
+            T.StructField("stage_attempts", T.LongType()),
+            T.StructField("run_time_ms", T.LongType()),
+            T.StructField("shuffle_bytes", T.LongType()),
+            T.StructField("spilled_bytes", T.LongType()),
+        ]
+    ),
+}
+EVENTS_SCHEMA = T.StructType(LIFECYCLE_EVENTS.fields + [_BUCKET])
+REVISIONS_SCHEMA = T.StructType([T.StructField(APP, T.StringType())])
+ALERTS_SCHEMA = T.StructType([T.StructField(APP, T.StringType()), T.StructField("spark_job_id", T.LongType())])
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [_BATCH])
 
 
 class LifecycleViews:
@@ -58,16 +91,15 @@ class LifecycleViews:
     def _dir(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _read(self, *parts: str, schema: str | None = None) -> DataFrame | None:
-        reader = self.spark.read.option("basePath", self._dir(*parts))
-        if schema:
-            reader = reader.schema(schema)
+    def _read(self, schema: T.StructType, *parts: str) -> DataFrame:
+        """A folder of the view store with an explicit schema; empty if nothing was written yet."""
+        path = self._dir(*parts)
         try:
-            return reader.parquet(self._dir(*parts))
-        except AnalysisException as err:  # nothing committed yet
-            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
+            return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     # Micro-batch ---------------------------------------------------------
 
@@ -80,15 +112,14 @@ class LifecycleViews:
         events.select(*column_names(LIFECYCLE_EVENTS)).withColumn(
             "app_bucket", self.bucket_of(F.col(APP))
         ).write.mode("overwrite").partitionBy("app_bucket").parquet(batch_dir)
-        written = self.spark.read.parquet(batch_dir)
+        written = self._read(EVENTS_SCHEMA, "events", f"batch_id={batch_id}")
         # Bounded by the number of buckets, so safe to bring to the driver for pruning.
         touched_buckets = [r[0] for r in written.select("app_bucket").distinct().collect()]
         if not touched_buckets:
             return
         touched = written.select(APP).distinct()
         history = (
-            self.spark.read.option("basePath", self._dir("events"))
-            .parquet(self._dir("events"))
+            self._read(_with_batch(EVENTS_SCHEMA), "events")
             .filter(F.col("app_bucket").isin(touched_buckets))
             .join(touched, APP, "left_semi")
             .select(*column_names(LIFECYCLE_EVENTS))
@@ -120,16 +151,18 @@ class LifecycleViews:
             df.write.mode("overwrite").parquet(self._dir("views", name, f"batch_id={batch_id}"))
 
     def _write_alerts(self, batch_id: int) -> None:
-        jobs = self.spark.read.parquet(self._dir("views", "jobs", f"batch_id={batch_id}"))
+        jobs = self._read(JOB_METRICS, "views", "jobs", f"batch_id={batch_id}")
         failed = jobs.filter(F.col("status") == "FAILED").select(APP, "spark_job_id")
-        earlier = self._read("alerts")
-        if earlier is not None:
-            earlier_keys = earlier.filter(F.col("batch_id") < batch_id).select(APP, "spark_job_id")
-            failed = failed.join(
-                earlier_keys,
-                (failed[APP] == earlier_keys[APP]) & failed["spark_job_id"].eqNullSafe(earlier_keys["spark_job_id"]),
-                "left_anti",
-            )
+        earlier_keys = (
+            self._read(_with_batch(ALERTS_SCHEMA), "alerts")
+            .filter(F.col("batch_id") < batch_id)
+            .select(F.col(APP).alias("_e_app"), F.col("spark_job_id").alias("_e_job"))
+        )
+        failed = failed.join(
+            earlier_keys,
+            (F.col(APP) == F.col("_e_app")) & F.col("spark_job_id").eqNullSafe(F.col("_e_job")),
+            "left_anti",
+        )
         failed.write.mode("overwrite").parquet(self._dir("alerts", f"batch_id={batch_id}"))
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -140,27 +173,21 @@ class LifecycleViews:
 
     # Current views -------------------------------------------------------
 
-    def current(self, name: str) -> DataFrame | None:
+    def current(self, name: str) -> DataFrame:
         """Rows of a view from each application's latest committed revision."""
-        revisions = self._read("revisions")
-        rows = self._read("views", name)
-        if revisions is None or rows is None:
-            return None
+        revisions = self._read(_with_batch(REVISIONS_SCHEMA), "revisions")
+        rows = self._read(_with_batch(VIEW_SCHEMAS[name]), "views", name)
         latest = revisions.groupBy(APP).agg(F.max("batch_id").alias("batch_id"))
         return rows.join(latest, [APP, "batch_id"], "inner").drop("batch_id")
 
-    def _or_empty(self, name: str, like: DataFrame) -> DataFrame:
-        view = self.current(name)
-        return view if view is not None else like.limit(0)
-
-    def application_metrics(self, like: DataFrame) -> DataFrame:
-        return self._or_empty("applications", like)
+    def application_metrics(self) -> DataFrame:
+        return self.current("applications")
 
-    def job_metrics(self, like: DataFrame) -> DataFrame:
-        return self._or_empty("jobs", like)
+    def job_metrics(self) -> DataFrame:
+        return self.current("jobs")
 
-    def stage_metrics(self, like: DataFrame) -> DataFrame:
-        return self._or_empty("stages", like)
+    def stage_metrics(self) -> DataFrame:
+        return self.current("stages")
 
     def hourly_stage_load(self) -> DataFrame:
         hourly = self.current("hourly")
@@ -175,7 +202,7 @@ class LifecycleViews:
     def failed_job_alerts(self) -> DataFrame:
         """One alert per failed job: raised once, shown with the job's and application's current values."""
         alerts = (
-            self._read("alerts")
+            self._read(_with_batch(ALERTS_SCHEMA), "alerts")
             .select(F.col(APP).alias("_a_app"), F.col("spark_job_id").alias("_a_job"))
             .distinct()
         )

@@ -34,10 +34,9 @@ def test_lifecycle_views_equal_batch_across_restarts(spark, scratch):
         events.filter(part == run).repartition(3).write.parquet(f"{root}/source/run-{run}")
         stream = stream_parquet(spark, f"{root}/source/run-*", LIFECYCLE_EVENTS, max_files_per_trigger=2)
         views.start(stream, f"{root}/checkpoint").awaitTermination()
-    stored = read_parquet_table(spark, SMALL, "spark_job_metrics")
-    assert same(views.job_metrics(stored), lifecycle.job_metrics(events))
-    assert same(views.stage_metrics(stored), lifecycle.stage_metrics(events))
-    assert same(views.application_metrics(stored), lifecycle.application_metrics(events))
+    assert same(views.job_metrics(), lifecycle.job_metrics(events))
+    assert same(views.stage_metrics(), lifecycle.stage_metrics(events))
+    assert same(views.application_metrics(), lifecycle.application_metrics(events))
     failed = lifecycle.job_metrics(events).filter("status = 'FAILED'")
     expected = failed.join(lifecycle.app_context(events), "spark_app_id").select(
         "spark_app_id", "spark_job_id", "app_name", "end_time", "duration_ms"
