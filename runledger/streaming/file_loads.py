@@ -19,6 +19,7 @@ from runledger.plans.loads import insert_records, load_driver_logs, load_landing
 from runledger.schemas import APPLICATION_TABLE, JOB_TABLE, METRIC_TABLES, STAGE_TABLE
 from runledger.sources import eventlog
 from runledger.sources.tables import MetricStore
+from runledger.streaming.lifecycle_state import LifecycleUpdates
 from runledger.streaming.lifecycle_views import LifecycleViews
 
 
@@ -91,29 +92,33 @@ class DriverLogFileLoad:
 
 
 class EventLogFileLoad:
-    """Maintain lifecycle views from arriving event-log files; bad lines are kept aside."""
+    """Fold arriving event-log files into lifecycle records; bad lines are kept aside.
 
-    def __init__(self, store: MetricStore, views: LifecycleViews):
+    Two streaming queries read the same files: one decodes the lines into
+    lifecycle events and feeds the keyed-state fold (``LifecycleUpdates``),
+    the other keeps lines that are not valid JSON in the store's rejects
+    folder.  Each has its own checkpoint below ``checkpoint``.
+    """
+
+    def __init__(self, store: MetricStore, updates: LifecycleUpdates):
         self.store = store
-        self.views = views
+        self.updates = updates
 
-    def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
-        lines = lines.persist()
-        try:
-            self.store.quarantine("eventlog", eventlog.bad_event_lines(lines), ["log_path", "line_no"])
-            events = eventlog.as_lifecycle_events(eventlog.read_eventlog_events(lines))
-            self.views.apply_batch(events, batch_id)
-        finally:
-            lines.unpersist()
+    def _quarantine(self, lines: DataFrame, batch_id: int) -> None:
+        self.store.quarantine("eventlog", eventlog.bad_event_lines(lines), ["log_path", "line_no"])
 
-    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        return _start(lines, self.apply_batch, checkpoint, available_now)
+    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
+        events = eventlog.as_lifecycle_events(eventlog.read_eventlog_events(lines))
+        return [
+            self.updates.start(events, f"{checkpoint}/records", available_now),
+            _start(lines, self._quarantine, f"{checkpoint}/rejects", available_now),
+        ]
 
 
 PUBLISHED = "_loads/published"
 
 
-def publish_views(store: MetricStore, views: LifecycleViews, run_id: str) -> DataFrame:
+def publish_views(store: MetricStore, views: LifecycleUpdates | LifecycleViews, run_id: str) -> DataFrame:
     """Insert the views' current records into the stored tables; report the totals so far.
 
     Returns ``(table_name, rows_read, rows_inserted)``: records currently in

@@ -7,13 +7,14 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from runledger import jobs
 from runledger.operators import lifecycle
 from runledger.plans import loads
 from runledger.schemas import LANDING_LINES, LIFECYCLE_EVENTS, column_names
 from runledger.sources.tables import MetricStore, read_parquet_table
 from runledger.streaming.file_loads import LandingFileLoad, publish_views
+from runledger.streaming.lifecycle_state import LifecycleUpdates
 from runledger.streaming.lifecycle_views import LifecycleViews
+from tests.events import ev, frame, metrics
 from runledger.streaming.sources import stream_parquet, stream_text_files
 from tests.conftest import data_dir
 from tests.oracle import norm_rows
@@ -90,4 +91,67 @@ def test_text_files_keep_line_numbers(spark, scratch):
     query.awaitTermination()
     rows = sorted((r.line_no, r.line) for r in spark.table("text_lines_probe").collect())
     assert rows == [(1, '{"Event":"SparkListenerLogStart"}'), (2, ""), (3, '{"Event":"SparkListenerApplicationEnd","Timestamp":5}')]
-    assert jobs is not None
+
+
+def _deliver_runs(spark, events, root, runs, files=2):
+    """Write each run's rows as new files, then run the fold to completion (a restart each time)."""
+    updates = LifecycleUpdates(spark, f"{root}/records")
+    for run, rows in enumerate(runs):
+        frame(spark, rows).repartition(files).write.parquet(f"{root}/source/run-{run}")
+        stream = stream_parquet(spark, f"{root}/source/run-*", LIFECYCLE_EVENTS, max_files_per_trigger=1)
+        updates.start(stream, f"{root}/checkpoint").awaitTermination()
+    return updates
+
+
+def test_keyed_state_handles_late_ends_and_repeats(spark, scratch):
+    """A late, earlier end cuts stored events; repeats and late starts change nothing else."""
+    t0 = 1_704_067_200_000
+    first = [
+        ev("app-k", "APP_START", t0, name="k"),
+        ev("app-k", "JOB_START", t0 + 10, job=0, stage_ids=[0, 1]),
+        ev("app-k", "STAGE_COMPLETED", t0 + 20, stage=0, attempt=0, tasks=2, stage_name="s0", m=metrics(3)),
+        ev("app-k", "JOB_END", t0 + 30, job=0, result="JobFailed"),
+        ev("app-k", "JOB_START", t0 + 40, job=1, stage_ids=[2]),
+        ev("app-k", "STAGE_COMPLETED", t0 + 50, stage=2, attempt=0, tasks=1, stage_name="s2", m=metrics(4)),
+        ev("app-k", "JOB_END", t0 + 60, job=1, result="JobSucceeded"),
+        ev("app-j", "JOB_END", t0 + 5, job=3, result=None),
+    ]
+    second = [
+        ev("app-k", "APP_END", t0 + 45),  # arrives after events it cuts off
+        ev("app-k", "STAGE_COMPLETED", t0 + 20, stage=0, attempt=0, tasks=2, stage_name="s0", m=metrics(3)),
+        ev("app-j", "JOB_START", t0 + 1, job=3, stage_ids=[7]),  # late start of an ended job
+        ev("app-j", "STAGE_COMPLETED", t0 + 2, stage=7, attempt=1, tasks=1, stage_name=None, m=None),
+    ]
+    third = [ev("app-k", "APP_END", t0 + 48), ev("app-k", "STAGE_COMPLETED", t0 + 46, stage=1, attempt=0, tasks=1, stage_name="x", m=metrics(1))]
+    root = f"{scratch}/keyed-{uuid.uuid4().hex[:8]}"
+    updates = _deliver_runs(spark, None, root, [first, second, third])
+    events = frame(spark, first + second + third)
+    assert same(updates.job_metrics(), lifecycle.job_metrics(events))
+    assert same(updates.stage_metrics(), lifecycle.stage_metrics(events))
+    assert same(updates.application_metrics(), lifecycle.application_metrics(events))
+    assert same(updates.app_context(), lifecycle.app_context(events))
+    app_k = updates.application_metrics().collect()[0]
+    assert app_k.total_jobs == 2 and app_k.total_stages == 1 and app_k.total_executor_run_time == 3
+
+
+def test_keyed_state_equals_batch_on_table(spark, scratch):
+    root = f"{scratch}/keyed-table-{uuid.uuid4().hex[:8]}"
+    events = read_parquet_table(spark, SMALL, "lifecycle_events").select(*column_names(LIFECYCLE_EVENTS))
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(3))
+    updates = LifecycleUpdates(spark, f"{root}/records")
+    for run in range(3):
+        events.filter(part == run).repartition(2).write.parquet(f"{root}/source/run-{run}")
+        stream = stream_parquet(spark, f"{root}/source/run-*", LIFECYCLE_EVENTS, max_files_per_trigger=1)
+        updates.start(stream, f"{root}/checkpoint").awaitTermination()
+    assert same(updates.job_metrics(), lifecycle.job_metrics(events))
+    assert same(updates.stage_metrics(), lifecycle.stage_metrics(events))
+    assert same(updates.application_metrics(), lifecycle.application_metrics(events))
+    stages = lifecycle.stage_metrics(events)
+    hourly = stages.groupBy(F.date_trunc("hour", "created_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("stage_attempts"),
+        F.sum("executor_run_time").alias("run_time_ms"),
+        F.sum(F.col("shuffle_read_bytes") + F.col("shuffle_write_bytes")).alias("shuffle_bytes"),
+        F.sum(F.col("memory_spilled") + F.col("disk_spilled")).alias("spilled_bytes"),
+        F.count_distinct("spark_app_id").alias("applications"),
+    )
+    assert same(updates.hourly_stage_load(), hourly)
