@@ -7,7 +7,8 @@ wins.  Picking that record is a hash aggregation with ``min_by`` (partial
 aggregation per task, so a key repeated millions of times is combined before
 the shuffle), and the absence test is a left anti-join on the key columns,
 planned by adaptive execution (broadcast only when the measured key set is
-small).  Loading the same records again inserts nothing, so a failed load can
+small), after the stored keys are narrowed to the applications the load
+touches.  Loading the same records again inserts nothing, so a failed load can
 simply be rerun.
 """
 
@@ -71,7 +72,11 @@ def unseen_records(
         order if order is not None else earliest_created_order(),
         columns + [c for c in carry if c not in columns],
     )
-    stored_keys = stored.select(*keys).filter(complete_keys(stored, keys))
+    # Only stored keys of applications this load touches can match.  The touched
+    # ids are few for an incremental load, so adaptive execution broadcasts them
+    # and the stored key columns are filtered in the scan tasks, before any shuffle.
+    touched = candidates.select(keys[0]).distinct()
+    stored_keys = stored.select(*keys).filter(complete_keys(stored, keys)).join(touched, keys[0], "left_semi")
     return candidates.join(stored_keys, keys, "left_anti")
 
 
