@@ -71,6 +71,10 @@ def open_jobs_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.open_jobs_report(_events(spark, base_dir))
 
 
+def skipped_stage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.skipped_stage_report(_events(spark, base_dir))
+
+
 # Monitoring reports ------------------------------------------------------
 
 

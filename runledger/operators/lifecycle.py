@@ -296,3 +296,48 @@ def open_jobs_report(events: DataFrame) -> DataFrame:
         F.col("s.n").cast("int").alias("listed_stages"),
         "app_ended",
     )
+
+
+def skipped_stage_report(events: DataFrame) -> DataFrame:
+    """Per job: stages listed at its start, how many completed, and how many never did.
+
+    Kept events only.  A listed stage counts as completed when the
+    application has a kept completion of that stage id (any attempt, whichever
+    job ran it); the rest were skipped, as Spark skips stages whose shuffle
+    output already exists, or their completions were lost.  ``job_ended``
+    tells a finished job from one still running, whose stages may yet complete.
+    """
+    kept = gate_events(events, distinct=False)
+    listed = (
+        kept.filter(_kind(JOB_START))
+        .select(APP, "job_id", F.explode("stage_ids").alias("stage_id"))
+        .filter(F.col("stage_id").isNotNull())
+        .distinct()
+    )
+    completed = (
+        kept.filter(_kind(STAGE_COMPLETED) & F.col("stage_id").isNotNull())
+        .select(APP, "stage_id")
+        .distinct()
+        .withColumn("_done", F.lit(True))
+    )
+    per_job = (
+        listed.join(completed, [APP, "stage_id"], "left")
+        .groupBy(APP, "job_id")
+        .agg(F.count(F.lit(1)).alias("listed_stages"), F.count_if(F.col("_done").isNotNull()).alias("completed_stages"))
+    )
+    ended = (
+        kept.filter(_kind(JOB_END))
+        .select(F.col(APP).alias("_e_app"), F.col("job_id").alias("_e_job"))
+        .distinct()
+    )
+    joined = per_job.join(
+        ended, (F.col(APP) == F.col("_e_app")) & F.col("job_id").eqNullSafe(F.col("_e_job")), "left"
+    )
+    return joined.select(
+        APP,
+        "job_id",
+        "listed_stages",
+        "completed_stages",
+        (F.col("listed_stages") - F.col("completed_stages")).alias("skipped_stages"),
+        F.col("_e_app").isNotNull().alias("job_ended"),
+    )

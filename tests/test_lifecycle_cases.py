@@ -120,3 +120,13 @@ def test_context_and_counts(events):
     assert (counts[("app-3",)].total_jobs, counts[("app-3",)].total_stages) == (2, 0)
     starts = lifecycle.app_start_records(events).collect()
     assert sorted((r.app_id, r.app_name) for r in starts) == [("app-1", "night ly\tjob"), ("app-3", "unknown")]
+
+
+def test_skipped_stages(events):
+    report = by_key(lifecycle.skipped_stage_report(events).collect(), "spark_app_id", "job_id")
+    j0 = report[("app-1", 0)]  # lists 0, 1 and (repeated start) 2; stage 2 never completes
+    assert (j0.listed_stages, j0.completed_stages, j0.skipped_stages, j0.job_ended) == (3, 2, 1, True)
+    j1 = report[("app-1", 1)]  # stage 3 completes only after the application end
+    assert (j1.listed_stages, j1.completed_stages, j1.skipped_stages, j1.job_ended) == (2, 1, 1, False)
+    assert ("app-1", 2) not in report  # lists no stage
+    assert report[("app-3", 0)].skipped_stages == 1
