@@ -46,8 +46,12 @@ def insert_records(
     The rows to insert are fixed first (checkpointed), then counted and
     appended, so a retried append writes exactly the same rows.
     """
-    rows_read = records.count()
-    chosen = unseen_records(store.read(table), records, table, order).checkpoint(eager=True)
+    records = records.persist()
+    try:
+        rows_read = records.count()
+        chosen = unseen_records(store.read(table), records, table, order).checkpoint(eager=True)
+    finally:
+        records.unpersist()
     inserted = chosen.count()
     if inserted:
         store.append(table, chosen)

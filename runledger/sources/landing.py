@@ -11,6 +11,7 @@ reject, as is a record without an application id; empty lines are skipped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ from runledger.functions import parse_bool_text, parse_epoch_or_iso, parse_int_t
 from runledger.schemas import (
     APPLICATION_TABLE,
     JOB_TABLE,
+    LANDING_LINES,
     STAGE_TABLE,
     TABLE_SCHEMAS,
 )
@@ -125,14 +127,22 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landing lines from a folder of ``<kind>/<batch>.jsonl`` files.
 
     Each file is read whole in one task so lines keep their numbers; landing
-    batches are small files by design.  ``file_name`` is relative to the folder.
+    batches are small files by design.  ``file_name`` is relative to the
+    folder.  A missing or empty folder gives no lines, not an error.
     """
     root = folder.rstrip("/") + "/"
-    files = spark.read.option("wholetext", True).text(f"{root}*/*.jsonl").select(
-        F.col("value"), F.col("_metadata.file_path").alias("path")
-    )
+    try:
+        files = spark.read.text(f"{root}*/*.jsonl", wholetext=True)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LANDING_LINES)
+    files = files.select(F.col("value"), F.col("_metadata.file_path").alias("path"))
     rel = F.regexp_extract("path", r"([^/]+/[^/]+)$", 1)
-    lines = files.select(rel.alias("file_name"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+    body = F.regexp_replace("value", r"\n$", "")
+    lines = files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return lines.select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line")
+        "file_name",
+        (F.col("pos") + 1).cast("bigint").alias("line_no"),
+        F.regexp_replace("line", "\r$", "").alias("line"),
     )

@@ -21,7 +21,7 @@ from runledger.operators.lifecycle import (
     job_records_from_kept,
     stage_records_from_kept,
 )
-from runledger.schemas import APPLICATION_METRICS, JOB_METRICS, STAGE_METRICS, column_names
+from runledger.schemas import APPLICATION_METRICS, JOB_METRICS, STAGE_METRICS
 from runledger.sources.driver_log import tagged_lines
 from runledger.sources.eventlog import read_log_files
 
@@ -75,5 +75,3 @@ def read_metric_log(spark: SparkSession, path: str) -> DataFrame:
     ).otherwise(F.get_json_object("payload", "$.spark_app_id"))
     return rows.select(app.alias("spark_app_id"), "kind", "line")
 
-
-__all__ = ["metric_log_lines", "write_metric_log", "read_metric_log", "column_names"]
