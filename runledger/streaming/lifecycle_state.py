@@ -205,60 +205,84 @@ class LifecycleStateProcessor(StatefulProcessor):
         changed_links: set[int] = set()
         new_stage_rows: list[tuple[int, dict]] = []
         changed_hours: set[int] = set()
+        job_rows: dict[int, list[dict]] = {}
+        stage_rows: dict[int, list[dict]] = {}
         for r in kept.to_dict("records"):
             t = int(r["event_time_ms"])
-            kind = r["kind"]
             meta["max_t"] = t if meta["max_t"] is None else max(meta["max_t"], t)
-            h = [int(r["h1"]), int(r["h2"])]
+            kind = r["kind"]
             if kind == "APP_START":
                 entry = [t, _clean(_none(r["app_name"]))]
                 if entry not in meta["starts"]:
                     meta["starts"].append(entry)
             elif kind in ("JOB_START", "JOB_END"):
-                jk = _key(r["job_id"])
-                job = self._get(self.jobs, jk) or {"starts": [], "ends": []}
-                if kind == "JOB_START":
-                    if any(s["h"] == h for s in job["starts"]):
-                        continue
+                job_rows.setdefault(_key(r["job_id"]), []).append(r)
+            elif kind == "STAGE_COMPLETED":
+                stage_rows.setdefault(_key(r["stage_id"]), []).append(r)
+
+        # One state read and one write per touched job; links cached for the batch.
+        links: dict[int, int | None] = {}
+        for jk, rows_of_job in job_rows.items():
+            job = self._get(self.jobs, jk) or {"starts": [], "ends": []}
+            seen = {tuple(x["h"]) for x in job["starts"]} | {tuple(x["h"]) for x in job["ends"]}
+            added = False
+            for r in rows_of_job:
+                h = (int(r["h1"]), int(r["h2"]))
+                if h in seen:
+                    continue
+                seen.add(h)
+                added = True
+                t = int(r["event_time_ms"])
+                if r["kind"] == "JOB_START":
                     ids = r["stage_ids"]
-                    ids = None if ids is None or (not hasattr(ids, "__len__")) else [_int(x) for x in ids]
-                    job["starts"].append({"t": t, "n": None if ids is None else len(ids), "ids": ids, "h": h})
+                    ids = None if ids is None or not hasattr(ids, "__len__") else [_int(x) for x in ids]
+                    job["starts"].append({"t": t, "n": None if ids is None else len(ids), "ids": ids, "h": list(h)})
                     meta["total_jobs"] += 1
                     if not cut and jk != NULL_ID:
                         for sid in ids or []:
                             if sid is None:
                                 continue
-                            cur = self.links.getValue((sid,))[0] if self.links.containsKey((sid,)) else None
-                            if cur is None or jk < cur:
-                                self.links.updateValue((sid,), (jk,))
+                            if sid not in links:
+                                links[sid] = self.links.getValue((sid,))[0] if self.links.containsKey((sid,)) else None
+                            if links[sid] is None or jk < links[sid]:
+                                links[sid] = jk
                                 changed_links.add(sid)
                 else:
-                    if any(e["h"] == h for e in job["ends"]):
-                        continue
-                    job["ends"].append({"t": t, "r": _none(r["job_result"]), "h": h})
+                    job["ends"].append({"t": t, "r": _none(r["job_result"]), "h": list(h)})
+            if added:
                 self._put(self.jobs, jk, job)
                 changed_jobs.add(jk)
-            elif kind == "STAGE_COMPLETED":
-                sk = _key(r["stage_id"])
-                rows_of_stage = self._get(self.stages, sk) or []
-                if any(s["h"] == h for s in rows_of_stage):
+        for sid in changed_links:
+            self.links.updateValue((sid,), (links[sid],))
+
+        # One state read and one write per touched stage id.
+        for sk, rows_of_stage in stage_rows.items():
+            stored = self._get(self.stages, sk) or []
+            seen = {tuple(x["h"]) for x in stored}
+            added = False
+            for r in rows_of_stage:
+                h = (int(r["h1"]), int(r["h2"]))
+                if h in seen:
                     continue
+                seen.add(h)
+                added = True
                 row = {
-                    "t": t,
+                    "t": int(r["event_time_ms"]),
                     "attempt": _int(r["stage_attempt"]),
                     "tasks": _int(r["num_tasks"]),
                     "name": _clean(_none(r["stage_name"])),
                     "m": [_int(r[m]) or 0 for m in STAGE_METRIC_NAMES],
-                    "h": h,
+                    "h": list(h),
                 }
-                rows_of_stage.append(row)
-                self._put(self.stages, sk, rows_of_stage)
+                stored.append(row)
                 meta["total_stages"] += 1
                 for i, src in enumerate(TOTAL_SOURCES):
                     meta["totals"][i] += row["m"][STAGE_METRIC_NAMES.index(src)]
-                if not cut:
-                    self._add_hour(row, changed_hours)
                 new_stage_rows.append((sk, row))
+            if added:
+                self._put(self.stages, sk, stored)
+        if not cut:
+            self._add_hours([row for _, row in new_stage_rows], changed_hours)
 
         if cut:
             out += self._refold(app, meta)
@@ -321,6 +345,7 @@ class LifecycleStateProcessor(StatefulProcessor):
         old_hours = [h for (h,), _ in self.hours.iterator()]
         self.hours.clear()
         touched_hours: set[int] = set(old_hours)
+        kept_rows = []
         for (sk,), (text,) in list(self.stages.iterator()):
             rows_of_stage = json.loads(text)
             keep = []
@@ -329,16 +354,17 @@ class LifecycleStateProcessor(StatefulProcessor):
                     out.append(self._stage_tombstone(app, row))
                     continue
                 keep.append(row)
+                kept_rows.append(row)
                 meta["total_stages"] += 1
                 meta["max_t"] = row["t"] if meta["max_t"] is None else max(meta["max_t"], row["t"])
                 for i, src in enumerate(TOTAL_SOURCES):
                     meta["totals"][i] += row["m"][STAGE_METRIC_NAMES.index(src)]
-                self._add_hour(row, touched_hours)
                 out.append(self._stage_record(app, sk, row))
             if keep:
                 self._put(self.stages, sk, keep)
             else:
                 self.stages.removeKey((sk,))
+        self._add_hours(kept_rows, touched_hours)
         for hour in touched_hours:
             out.append(self._hour_record(app, hour, self._get(self.hours, hour)))
         for s in meta["starts"]:
@@ -347,16 +373,22 @@ class LifecycleStateProcessor(StatefulProcessor):
 
     # Records ---------------------------------------------------------------
 
-    def _add_hour(self, row: dict, changed: set[int]) -> None:
-        hour = row["t"] - row["t"] % HOUR_MS
-        acc = self._get(self.hours, hour) or [0, 0, 0, 0]
-        m = dict(zip(STAGE_METRIC_NAMES, row["m"]))
-        acc[0] += 1
-        acc[1] += m["executor_run_time"]
-        acc[2] += m["shuffle_read_bytes"] + m["shuffle_write_bytes"]
-        acc[3] += m["memory_spilled"] + m["disk_spilled"]
-        self._put(self.hours, hour, acc)
-        changed.add(hour)
+    def _add_hours(self, rows: list[dict], changed: set[int]) -> None:
+        """Add stage rows to their hours' counts and sums: one state read and write per hour."""
+        by_hour: dict[int, list[int]] = {}
+        idx = {m: STAGE_METRIC_NAMES.index(m) for m in STAGE_METRIC_NAMES}
+        for row in rows:
+            hour = row["t"] - row["t"] % HOUR_MS
+            acc = by_hour.setdefault(hour, [0, 0, 0, 0])
+            m = row["m"]
+            acc[0] += 1
+            acc[1] += m[idx["executor_run_time"]]
+            acc[2] += m[idx["shuffle_read_bytes"]] + m[idx["shuffle_write_bytes"]]
+            acc[3] += m[idx["memory_spilled"]] + m[idx["disk_spilled"]]
+        for hour, delta in by_hour.items():
+            acc = self._get(self.hours, hour) or [0, 0, 0, 0]
+            self._put(self.hours, hour, [a + d for a, d in zip(acc, delta)])
+            changed.add(hour)
 
     @staticmethod
     def _blank(record: str, app: str, rkey: str, deleted: bool = False) -> dict:
