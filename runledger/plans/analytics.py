@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions import app_name_key, zero_if_null
 from runledger.operators.merge import complete_keys, first_per_key
-from runledger.operators.running import running_sum
+from runledger.operators.running import previous_values, running_sum
 from runledger.plans.monitoring import DEFAULT_WINDOW, created_within
 from runledger.schemas import APPLICATION_METRICS, column_names
 
@@ -338,8 +338,8 @@ def run_duration_regression(apps: DataFrame, history: int = 5, min_history: int
     runs = one_per_app.filter(
         F.col("end_time").isNotNull() & F.col("duration_ms").isNotNull() & (F.col("start_time") > _epoch())
     ).withColumn("app_name", app_name_key("app_name"))
-    prev = Window.partitionBy("app_name").orderBy("end_time", APP).rowsBetween(-history, -1)
-    with_prev = runs.withColumn("_prev", F.collect_list("duration_ms").over(prev))
+    # The previous runs of the same name, found without putting a whole name in one task.
+    with_prev = previous_values(runs, "app_name", ["end_time", APP], "duration_ms", history, out="_prev")
     scored = with_prev.filter(F.size("_prev") >= min_history).withColumn("baseline_ms", _median_of_array(F.col("_prev")))
     ratio = F.when(F.col("baseline_ms") != 0, F.col("duration_ms").cast("double") / F.col("baseline_ms"))
     return scored.select(

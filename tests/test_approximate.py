@@ -115,3 +115,38 @@ def test_job_concurrency_peak_brute_force(spark):
             if n > best:
                 best, at = n, t
         assert (out[app].peak_jobs, out[app].peak_at) == (best, at), app
+
+
+def test_run_duration_regression_hot_name(spark):
+    """Many runs of one name spread over partitions; previous-five medians checked by brute force."""
+    import datetime as dt
+
+    from runledger.schemas import APPLICATION_METRICS
+
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    durations = {}
+    # Made-up runs: one hot name with 300 runs, two small names, one name with too few runs.
+    for name, n in (("hot", 300), ("  Small ", 7), ("small", 4), ("rare", 3)):
+        for i in range(n):
+            app = f"{name.strip().lower()}-{n}-{i:04d}"
+            d = (i * 7919) % 1000 + (5000 if i % 50 == 49 else 0)
+            start = base + dt.timedelta(minutes=i * 10)
+            end = start + dt.timedelta(milliseconds=d)
+            rows.append((app, name, start, end, d) + (None,) * 10 + (True, end))
+            durations.setdefault(name.strip().lower(), []).append((end, app, d))
+    apps = spark.createDataFrame(rows, APPLICATION_METRICS).repartition(8)
+    out = {r.spark_app_id: r for r in analytics.run_duration_regression(apps).collect()}
+    expected = {}
+    for name, runs in durations.items():
+        runs.sort()
+        for i, (end, app, d) in enumerate(runs):
+            prev = [x[2] for x in runs[max(0, i - 5):i]]
+            if len(prev) >= 3:
+                base_ms = float(np.median(prev))
+                expected[app] = (base_ms, None if base_ms == 0 else d / base_ms)
+    assert set(out) == set(expected)
+    for app, (base_ms, ratio) in expected.items():
+        assert out[app].baseline_ms == base_ms and out[app].ratio == ratio
+        assert out[app].regressed == (ratio is not None and ratio >= 2)
+    assert any(r.regressed for r in out.values())
