@@ -148,5 +148,5 @@ def test_run_duration_regression_hot_name(spark):
     assert set(out) == set(expected)
     for app, (base_ms, ratio) in expected.items():
         assert out[app].baseline_ms == base_ms and out[app].ratio == ratio
-        assert out[app].regressed == (ratio is not None and ratio >= 2)
+        assert out[app].regressed == (None if ratio is None else ratio >= 2)
     assert any(r.regressed for r in out.values())
