@@ -126,8 +126,8 @@ def job_stage_rollup(stages: DataFrame) -> DataFrame:
 def stage_retry_summary(stages: DataFrame) -> DataFrame:
     """Per application: attempts, retried stages, and run time of attempts later retried."""
     rows = stages.dropDuplicates().filter(complete_keys(stages, [APP, "stage_id", "stage_attempt"]))
-    per_stage = Window.partitionBy(APP, "stage_id")
-    marked = rows.withColumn("_last_attempt", F.max("stage_attempt").over(per_stage))
+    last = rows.groupBy(APP, "stage_id").agg(F.max("stage_attempt").alias("_last_attempt"))
+    marked = rows.join(last, [APP, "stage_id"], "inner")
     return marked.groupBy(APP).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_distinct(F.when(F.col("stage_attempt") > 0, F.col("stage_id"))).alias("retried_stages"),
