@@ -22,18 +22,36 @@ BINARY_FILE = T.StructType(
 )
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Parquet files arriving under ``path`` (a folder or glob), read with an explicit schema."""
-    reader = spark.readStream.schema(schema)
+def _file_options(reader, max_files_per_trigger: int | None, archive_dir: str | None):
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if archive_dir:
+        # Move each file aside once its micro-batch is committed, like renaming loaded files.
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    return reader
+
+
+def stream_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Parquet files arriving under ``path`` (a folder or glob), read with an explicit schema.
+
+    With ``archive_dir`` each consumed file is moved there after its micro-batch commits.
+    """
+    reader = _file_options(spark.readStream.schema(schema), max_files_per_trigger, archive_dir)
     return reader.parquet(path)
 
 
 def stream_text_files(
-    spark: SparkSession, pattern: str, path_column: str = "log_path", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    pattern: str,
+    path_column: str = "log_path",
+    max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Whole text files arriving under ``pattern`` as ``(<path_column>, line_no, line)`` rows.
 
@@ -41,9 +59,7 @@ def stream_text_files(
     trailing carriage return is dropped and the empty piece after a final
     line feed is not a line.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = _file_options(spark.readStream.format("binaryFile").schema(BINARY_FILE), max_files_per_trigger, archive_dir)
     files = reader.load(pattern).select(F.col("path"), F.decode(F.col("content"), "UTF-8").alias("text"))
     body = F.regexp_replace("text", r"\n$", "")
     lines = files.select("path", F.posexplode(F.split(body, "\n")).alias("pos", "line"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from runledger.operators import lifecycle
@@ -80,8 +82,9 @@ def test_text_files_keep_line_numbers(spark, scratch):
     # Made-up log lines, the last one without a final line feed.
     with open(f"{folder}/events_1_app-9", "w") as fh:
         fh.write('{"Event":"SparkListenerLogStart"}\r\n\n{"Event":"SparkListenerApplicationEnd","Timestamp":5}')
+    archive = f"{folder}-archive"
     query = (
-        stream_text_files(spark, f"{folder}/*")
+        stream_text_files(spark, f"{folder}/*", archive_dir=archive)
         .writeStream.format("memory")
         .queryName("text_lines_probe")
         .option("checkpointLocation", f"{folder}-checkpoint")
@@ -134,9 +137,10 @@ def test_keyed_state_handles_late_ends_and_repeats(spark, scratch):
     assert app_k.total_jobs == 2 and app_k.total_stages == 1 and app_k.total_executor_run_time == 3
 
 
-def test_keyed_state_equals_batch_on_table(spark, scratch):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_keyed_state_equals_batch_on_table(spark, scratch, folder):
     root = f"{scratch}/keyed-table-{uuid.uuid4().hex[:8]}"
-    events = read_parquet_table(spark, SMALL, "lifecycle_events").select(*column_names(LIFECYCLE_EVENTS))
+    events = read_parquet_table(spark, data_dir(folder), "lifecycle_events").select(*column_names(LIFECYCLE_EVENTS))
     part = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(3))
     updates = LifecycleUpdates(spark, f"{root}/records")
     for run in range(3):
