@@ -7,11 +7,15 @@ a micro-batch only touches what its rows name:
 - ``meta`` (value): the end-of-application gate (earliest end), the latest
   event time stored, the application starts, the activity counters and the
   eight resource totals, and an update version;
-- ``jobs`` (map, by job id): the job's distinct starts and ends;
-- ``stages`` (map, by stage id): the stage's distinct completed attempts;
-- ``links`` (map, by stage id): the lowest job id whose start lists the stage;
+- ``jobs`` (map): each job's distinct starts and ends;
+- ``stages`` (map): each stage's distinct completed attempts;
+- ``links`` (map): the lowest job id whose start lists each stage;
 - ``hours`` (map, by hour): per-hour stage counts and sums.
 
+Jobs, stages and links are stored in pages of ``PAGE`` consecutive ids per
+map entry: every state access is a call into the JVM, and a micro-batch
+usually names consecutive ids, so it reads and writes each touched page once.
+
 For every micro-batch of an application the processor stores the new
 distinct events, updates counters by delta, and emits new values of the job,
 stage, hour, context and application records they affect, each tagged with
@@ -99,6 +103,8 @@ UPDATE_SCHEMA = T.StructType(
 )
 UPDATE_COLUMNS = [f.name for f in UPDATE_SCHEMA.fields]
 
+PAGE = 256  # ids per state entry of the job, stage and link maps
+
 _TEXT = T.StructType([T.StructField("v", T.StringType())])
 _ID = T.StructType([T.StructField("k", T.LongType())])
 _LONG = T.StructType([T.StructField("v", T.LongType())])
@@ -151,14 +157,65 @@ def _start_order(s):
     return (s["t"], 0 if s["n"] is None else 1, s["n"] or 0)
 
 
+class _Pages:
+    """A map state of JSON pages (``PAGE`` ids each), read and written once per page per micro-batch."""
+
+    def __init__(self, state):
+        self.state = state
+        self.pages: dict[int, dict] = {}
+        self.dirty: set[int] = set()
+
+    def _page(self, pk: int) -> dict:
+        if pk not in self.pages:
+            found = self.state.containsKey((pk,))
+            self.pages[pk] = json.loads(self.state.getValue((pk,))[0]) if found else {}
+        return self.pages[pk]
+
+    def get(self, key: int):
+        return self._page(key // PAGE).get(str(key))
+
+    def put(self, key: int, value) -> None:
+        self._page(key // PAGE)[str(key)] = value
+        self.dirty.add(key // PAGE)
+
+    def remove(self, key: int) -> None:
+        self._page(key // PAGE).pop(str(key), None)
+        self.dirty.add(key // PAGE)
+
+    def load_all(self) -> None:
+        """Bring every stored page into the cache (pages already cached are newer)."""
+        for (pk,), (text,) in list(self.state.iterator()):
+            self.pages.setdefault(pk, json.loads(text))
+
+    def items(self):
+        for page in self.pages.values():
+            for k, v in list(page.items()):
+                yield int(k), v
+
+    def clear(self) -> None:
+        self.load_all()
+        for pk in self.pages:
+            self.pages[pk] = {}
+            self.dirty.add(pk)
+
+    def flush(self) -> None:
+        for pk in self.dirty:
+            page = self.pages[pk]
+            if page:
+                self.state.updateValue((pk,), (json.dumps(page),))
+            elif self.state.containsKey((pk,)):
+                self.state.removeKey((pk,))
+        self.dirty.clear()
+
+
 class LifecycleStateProcessor(StatefulProcessor):
     """Keyed-state fold of one application's lifecycle events (see module docstring)."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.meta = handle.getValueState("meta", _TEXT)
-        self.jobs = handle.getMapState("jobs", _ID, _TEXT)
-        self.stages = handle.getMapState("stages", _ID, _TEXT)
-        self.links = handle.getMapState("links", _ID, _LONG)
+        self.job_state = handle.getMapState("jobs", _ID, _TEXT)
+        self.stage_state = handle.getMapState("stages", _ID, _TEXT)
+        self.link_state = handle.getMapState("links", _ID, _TEXT)
         self.hours = handle.getMapState("hours", _ID, _TEXT)
 
     # State helpers -----------------------------------------------------
@@ -189,6 +246,9 @@ class LifecycleStateProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         app = key[0]
         batch = pd.concat(list(rows), ignore_index=True)
+        self.jobs = _Pages(self.job_state)
+        self.stages = _Pages(self.stage_state)
+        self.links = _Pages(self.link_state)
         meta = self._load_meta()
         meta["version"] += 1
         out: list[dict] = []
@@ -220,10 +280,9 @@ class LifecycleStateProcessor(StatefulProcessor):
             elif kind == "STAGE_COMPLETED":
                 stage_rows.setdefault(_key(r["stage_id"]), []).append(r)
 
-        # One state read and one write per touched job; links cached for the batch.
-        links: dict[int, int | None] = {}
+        # State pages are read once and written once per micro-batch.
         for jk, rows_of_job in job_rows.items():
-            job = self._get(self.jobs, jk) or {"starts": [], "ends": []}
+            job = self.jobs.get(jk) or {"starts": [], "ends": []}
             seen = {tuple(x["h"]) for x in job["starts"]} | {tuple(x["h"]) for x in job["ends"]}
             added = False
             for r in rows_of_job:
@@ -242,22 +301,18 @@ class LifecycleStateProcessor(StatefulProcessor):
                         for sid in ids or []:
                             if sid is None:
                                 continue
-                            if sid not in links:
-                                links[sid] = self.links.getValue((sid,))[0] if self.links.containsKey((sid,)) else None
-                            if links[sid] is None or jk < links[sid]:
-                                links[sid] = jk
+                            cur = self.links.get(sid)
+                            if cur is None or jk < cur:
+                                self.links.put(sid, jk)
                                 changed_links.add(sid)
                 else:
                     job["ends"].append({"t": t, "r": _none(r["job_result"]), "h": list(h)})
             if added:
-                self._put(self.jobs, jk, job)
+                self.jobs.put(jk, job)
                 changed_jobs.add(jk)
-        for sid in changed_links:
-            self.links.updateValue((sid,), (links[sid],))
 
-        # One state read and one write per touched stage id.
         for sk, rows_of_stage in stage_rows.items():
-            stored = self._get(self.stages, sk) or []
+            stored = self.stages.get(sk) or []
             seen = {tuple(x["h"]) for x in stored}
             added = False
             for r in rows_of_stage:
@@ -280,7 +335,7 @@ class LifecycleStateProcessor(StatefulProcessor):
                     meta["totals"][i] += row["m"][STAGE_METRIC_NAMES.index(src)]
                 new_stage_rows.append((sk, row))
             if added:
-                self._put(self.stages, sk, stored)
+                self.stages.put(sk, stored)
         if not cut:
             self._add_hours([row for _, row in new_stage_rows], changed_hours)
 
@@ -288,13 +343,13 @@ class LifecycleStateProcessor(StatefulProcessor):
             out += self._refold(app, meta)
         else:
             for jk in changed_jobs:
-                out.append(self._job_record(app, jk, self._get(self.jobs, jk)))
+                out.append(self._job_record(app, jk, self.jobs.get(jk)))
             emitted = set()
             for sk, row in new_stage_rows:
                 out.append(self._stage_record(app, sk, row))
                 emitted.add(tuple(row["h"]))
             for sid in changed_links:
-                for row in self._get(self.stages, sid) or []:
+                for row in self.stages.get(sid) or []:
                     if tuple(row["h"]) not in emitted:
                         out.append(self._stage_record(app, sid, row))
             for hour in changed_hours:
@@ -302,6 +357,9 @@ class LifecycleStateProcessor(StatefulProcessor):
         out.append(self._context_record(app, meta))
         if meta["end"] is not None:
             out.append(self._app_record(app, meta))
+        self.jobs.flush()
+        self.stages.flush()
+        self.links.flush()
         self.meta.update((json.dumps(meta),))
         for rec in out:
             rec["version"] = meta["version"]
@@ -321,15 +379,15 @@ class LifecycleStateProcessor(StatefulProcessor):
         meta["totals"] = [0] * len(TOTAL_NAMES)
         meta["max_t"] = None
         links: dict[int, int] = {}
-        for (jk,), (text,) in list(self.jobs.iterator()):
-            job = json.loads(text)
+        self.jobs.load_all()
+        for jk, job in list(self.jobs.items()):
             job["starts"] = [s for s in job["starts"] if s["t"] <= end]
             job["ends"] = [e for e in job["ends"] if e["t"] <= end]
             out.append(self._job_record(app, jk, job))
             if not job["starts"] and not job["ends"]:
-                self.jobs.removeKey((jk,))
+                self.jobs.remove(jk)
                 continue
-            self._put(self.jobs, jk, job)
+            self.jobs.put(jk, job)
             meta["total_jobs"] += len(job["starts"])
             for s in job["starts"]:
                 meta["max_t"] = s["t"] if meta["max_t"] is None else max(meta["max_t"], s["t"])
@@ -341,13 +399,13 @@ class LifecycleStateProcessor(StatefulProcessor):
                 meta["max_t"] = e["t"] if meta["max_t"] is None else max(meta["max_t"], e["t"])
         self.links.clear()
         for sid, jk in links.items():
-            self.links.updateValue((sid,), (jk,))
+            self.links.put(sid, jk)
         old_hours = [h for (h,), _ in self.hours.iterator()]
         self.hours.clear()
         touched_hours: set[int] = set(old_hours)
         kept_rows = []
-        for (sk,), (text,) in list(self.stages.iterator()):
-            rows_of_stage = json.loads(text)
+        self.stages.load_all()
+        for sk, rows_of_stage in list(self.stages.items()):
             keep = []
             for row in rows_of_stage:
                 if row["t"] > end:
@@ -361,9 +419,9 @@ class LifecycleStateProcessor(StatefulProcessor):
                     meta["totals"][i] += row["m"][STAGE_METRIC_NAMES.index(src)]
                 out.append(self._stage_record(app, sk, row))
             if keep:
-                self._put(self.stages, sk, keep)
+                self.stages.put(sk, keep)
             else:
-                self.stages.removeKey((sk,))
+                self.stages.remove(sk)
         self._add_hours(kept_rows, touched_hours)
         for hour in touched_hours:
             out.append(self._hour_record(app, hour, self._get(self.hours, hour)))
@@ -418,7 +476,7 @@ class LifecycleStateProcessor(StatefulProcessor):
 
     def _stage_record(self, app: str, sk: int, row: dict) -> dict:
         rec = self._blank("stage", app, f"{row['h'][0]}:{row['h'][1]}")
-        link = self.links.getValue((sk,))[0] if sk != NULL_ID and self.links.containsKey((sk,)) else None
+        link = self.links.get(sk) if sk != NULL_ID else None
         rec.update(
             spark_job_id=link,
             stage_id=_id(sk),
