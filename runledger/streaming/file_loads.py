@@ -2,8 +2,9 @@
 
 Every loader is a ``foreachBatch`` function over a streaming DataFrame of
 lines; the streaming query's checkpoint records which files were consumed,
-and each micro-batch writes its report under its own ``batch_id=<n>`` folder
-(overwritten on replay), so a restart neither skips nor repeats a file.
+and each micro-batch writes its report to a new attempt folder of its batch
+id, of which readers keep the latest, so a restart neither skips nor repeats
+a file.
 Inserts are insert-only and keyed, so a replayed micro-batch inserts nothing
 twice.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runledger.plans.loads import insert_records, load_driver_logs, load_landing_files_in_order
@@ -20,7 +22,7 @@ from runledger.schemas import APPLICATION_TABLE, JOB_TABLE, METRIC_TABLES, STAGE
 from runledger.sources import eventlog
 from runledger.sources.tables import MetricStore
 from runledger.streaming.lifecycle_state import LifecycleUpdates
-from runledger.streaming.lifecycle_views import LifecycleViews
+from runledger.streaming.batch_output import read_batches, write_batch
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -29,13 +31,25 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Strea
     return writer.start()
 
 
-def _read_reports(store: MetricStore, folder: str) -> DataFrame | None:
-    try:
-        return store.spark.read.parquet(f"{store.root}/{folder}")
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+LANDING_REPORT = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("rows_read", T.LongType()),
+        T.StructField("rows_inserted", T.LongType()),
+        T.StructField("rows_rejected", T.LongType()),
+    ]
+)
+TABLE_REPORT = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("rows_read", T.LongType()),
+        T.StructField("rows_inserted", T.LongType()),
+    ]
+)
+
+
+def _read_reports(store: MetricStore, folder: str, schema: T.StructType) -> DataFrame:
+    return read_batches(store.spark, f"{store.root}/{folder}", schema)
 
 
 class LandingFileLoad:
@@ -50,7 +64,7 @@ class LandingFileLoad:
         lines = lines.persist()
         try:
             report = load_landing_files_in_order(self.store, lines)
-            report.write.mode("overwrite").parquet(f"{self.store.root}/{self.REPORTS}/batch_id={batch_id}")
+            write_batch(report, f"{self.store.root}/{self.REPORTS}", batch_id)
         finally:
             lines.unpersist()
 
@@ -59,7 +73,7 @@ class LandingFileLoad:
 
     def report(self) -> DataFrame:
         """Rows read, inserted and rejected per landing file loaded so far."""
-        reports = _read_reports(self.store, self.REPORTS)
+        reports = _read_reports(self.store, self.REPORTS, LANDING_REPORT)
         return reports.drop("batch_id")
 
 
@@ -75,7 +89,7 @@ class DriverLogFileLoad:
         lines = lines.persist()
         try:
             report = load_driver_logs(self.store, lines)
-            report.write.mode("overwrite").parquet(f"{self.store.root}/{self.REPORTS}/batch_id={batch_id}")
+            write_batch(report, f"{self.store.root}/{self.REPORTS}", batch_id)
         finally:
             lines.unpersist()
 
@@ -84,7 +98,7 @@ class DriverLogFileLoad:
 
     def report(self) -> DataFrame:
         """Records read and rows inserted per stored table over all runs."""
-        reports = _read_reports(self.store, self.REPORTS)
+        reports = _read_reports(self.store, self.REPORTS, TABLE_REPORT)
         return reports.groupBy("table_name").agg(
             F.sum("rows_read").cast("bigint").alias("rows_read"),
             F.sum("rows_inserted").cast("bigint").alias("rows_inserted"),
@@ -118,7 +132,7 @@ class EventLogFileLoad:
 PUBLISHED = "_loads/published"
 
 
-def publish_views(store: MetricStore, views: LifecycleUpdates | LifecycleViews, run_id: str) -> DataFrame:
+def publish_views(store: MetricStore, views: LifecycleUpdates, run_id: str) -> DataFrame:
     """Insert the views' current records into the stored tables; report the totals so far.
 
     Returns ``(table_name, rows_read, rows_inserted)``: records currently in
@@ -143,7 +157,7 @@ def publish_views(store: MetricStore, views: LifecycleUpdates | LifecycleViews,
         for table in METRIC_TABLES:
             read, inserted = insert_records(store, table, current[table])
             rows.append((table, read, inserted))
-        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{log_dir}/run_id={run_id}")
+        spark.createDataFrame(rows, schema).write.mode("errorifexists").parquet(f"{log_dir}/run_id={run_id}")
         log = _read_log(spark, log_dir)
     reads = spark.createDataFrame([(t, current[t].count()) for t in METRIC_TABLES], "table_name string, rows_read bigint")
     totals = log.groupBy("table_name").agg(F.sum("rows_inserted").cast("bigint").alias("rows_inserted"))

@@ -27,7 +27,9 @@ batch, not to the application's history, so a long-running application that
 appears in every micro-batch stays cheap.
 
 The final value of a record is its latest version; ``LifecycleUpdates`` reads
-those from the update log written by the streaming query.
+those from the update log written by the streaming query, one attempt folder
+per micro-batch (``runledger.streaming.batch_output``), so a micro-batch
+replayed after a failure is counted once and nothing written is removed.
 """
 
 from __future__ import annotations
@@ -38,13 +40,13 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from runledger.schemas import APP_TOTALS, STAGE_METRIC_NAMES
+from runledger.streaming.batch_output import read_batches, write_batch
 
 APP = "spark_app_id"
 NULL_ID = -(2**62)  # map key standing for a NULL job or stage id
@@ -572,21 +574,14 @@ class LifecycleUpdates:
         )
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self.root}/updates/batch_id={batch_id}")
+            write_batch(batch, f"{self.root}/updates", batch_id)
 
         writer = updates.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def _updates(self) -> DataFrame:
-        schema = T.StructType(UPDATE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-        path = f"{self.root}/updates"
-        try:
-            return self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+        return read_batches(self.spark, f"{self.root}/updates", UPDATE_SCHEMA)
 
     def latest(self, record: str) -> DataFrame:
         """Latest non-deleted value of each record of one type."""

@@ -15,7 +15,6 @@ from runledger.schemas import LANDING_LINES, LIFECYCLE_EVENTS, column_names
 from runledger.sources.tables import MetricStore, read_parquet_table
 from runledger.streaming.file_loads import LandingFileLoad, publish_views
 from runledger.streaming.lifecycle_state import LifecycleUpdates
-from runledger.streaming.lifecycle_views import LifecycleViews
 from tests.events import ev, frame, metrics
 from runledger.streaming.sources import stream_parquet, stream_text_files
 from tests.conftest import data_dir
@@ -28,11 +27,11 @@ def same(a, b) -> bool:
     return norm_rows([tuple(r) for r in a.collect()]) == norm_rows([tuple(r) for r in b.collect()])
 
 
-def test_lifecycle_views_equal_batch_across_restarts(spark, scratch):
+def test_published_records_equal_batch_load_across_restarts(spark, scratch):
     root = f"{scratch}/views-{uuid.uuid4().hex[:8]}"
     events = read_parquet_table(spark, SMALL, "lifecycle_events").select(*column_names(LIFECYCLE_EVENTS))
     part = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(2))
-    views = LifecycleViews(spark, f"{root}/views", buckets=8)
+    views = LifecycleUpdates(spark, f"{root}/records")
     for run in range(2):
         events.filter(part == run).repartition(3).write.parquet(f"{root}/source/run-{run}")
         stream = stream_parquet(spark, f"{root}/source/run-*", LIFECYCLE_EVENTS, max_files_per_trigger=2)
