@@ -76,7 +76,8 @@ class MetricStore:
     def create_tables(self) -> DataFrame:
         """Create the namespace and the three tables if absent; return ``SHOW TABLES``."""
         spark = self.spark
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}`")
+        # The namespace folder lives under the store's root, not the session's warehouse folder.
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION '{self.root}/_namespace'")
         for table in METRIC_TABLES:
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({_ddl_columns(table)}) "
