@@ -31,6 +31,10 @@ def _events(spark, base_dir):
 # Lifecycle records -------------------------------------------------------
 
 
+def drop_after_app_end(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lifecycle.drop_after_app_end(_events(spark, base_dir))
+
+
 def app_start_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return lifecycle.app_start_records(_events(spark, base_dir))
 

@@ -41,8 +41,8 @@ def norm_value(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm_value(x)) for k, x in v.items()))
+    if isinstance(v, dict):  # a DuckDB struct, fields in declared order like a Spark Row
+        return tuple(norm_value(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm_value(x) for x in v)
     return v
