@@ -10,6 +10,7 @@ always read what another executor wrote.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,22 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_scratch(spark: SparkSession) -> None:
+    """Make sure the session has a checkpoint folder.
+
+    A session that sets none gets a temporary folder, but only when it runs in a single local process:
+    on a cluster the executors could not read each other's files there.
+    """
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    folder = tempfile.mkdtemp(prefix="runledger-scratch-")
+    spark.sparkContext.setCheckpointDir(folder)
+    spark.conf.set("spark.checkpoint.dir", folder)
+
+
 def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
