@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import benchmark_overlap, piece_tokens, simhash_groups, toxicity
+from runledger.llm import benchmark_overlap, disclosure, piece_tokens, simhash_groups, toxicity
 from runledger.session import configure
 
 
@@ -71,3 +71,17 @@ def piece_token_digests(spark: SparkSession, base_dir: str, tokenizer_dir: str |
         _hex(F.array_join("ids", ",")).alias("ids_sha256"),
         _hex(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document, with the terms that give it away."""
+    docs, terms = disclosure.find_personal_data(spark, _table(spark, base_dir, "documents"))
+    rank = disclosure.KINDS.index
+    base = F.filter("spans", lambda s: s["rank"] < rank("term"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["rank"] == rank(kind))).cast("long")
+    return disclosure.all_spans(docs, terms).select(
+        F.col("id").alias("doc_id"),
+        *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        _hex(disclosure.listed(base)).alias("base_sha256"),
+        disclosure.listed(F.col("spans")).alias("spans"),
+    )
