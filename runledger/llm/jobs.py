@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import benchmark_overlap, disclosure, piece_tokens, simhash_groups, toxicity
+from runledger.llm import benchmark_overlap, disclosure, host_reputation, piece_tokens, simhash_groups, toxicity
+from runledger.llm import line_quality as line_quality_rules
 from runledger.session import configure
 
 
@@ -85,3 +86,24 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         _hex(disclosure.listed(base)).alias("base_sha256"),
         disclosure.listed(F.col("spans")).alias("spans"),
     )
+
+
+def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, symbols and repetition of each document, and whether it survives cleaning by lines."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return line_quality_rules.judge_documents(docs).drop("clean_text").select("row.doc_id", "*").drop("row")
+
+
+URL_RULES = [
+    host_reputation.Rule("allow", "org", "/"),
+    host_reputation.Rule("block", "example.org", "/es/"),
+    host_reputation.Rule("block", "example.org", "/en/1"),
+    host_reputation.Rule("allow", "com", "/fr/"),
+    host_reputation.Rule("block", "com", "/de/"),
+]
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by a rule or by the reputation of its host."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url")
+    return host_reputation.judge_urls(pages, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict")
