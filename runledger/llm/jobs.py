@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import benchmark_overlap, disclosure, host_reputation, piece_tokens, simhash_groups, toxicity
+from runledger.llm import (
+    backoff_lm,
+    benchmark_overlap,
+    disclosure,
+    host_reputation,
+    license_templates,
+    piece_tokens,
+    repeated_spans,
+    simhash_groups,
+    toxicity,
+)
 from runledger.llm import line_quality as line_quality_rules
 from runledger.session import configure
 
@@ -107,3 +117,20 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by a rule or by the reputation of its host."""
     pages = _table(spark, base_dir, "pages").select("page_id", "url")
     return host_reputation.judge_urls(pages, URL_RULES).select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return license_templates.scan_licenses(docs).select("row.doc_id", "*").drop("row")
+
+
+def repeated_span_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document, how many stand in repeated runs of 35 words, and a digest of the others."""
+    cleaned = repeated_spans.remove_repeated_spans(spark, _table(spark, base_dir, "documents"), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", _hex(F.col("kept_text")).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How familiar each document reads to a word-pair model of all other documents."""
+    return backoff_lm.score_documents(spark, _table(spark, base_dir, "documents"))
