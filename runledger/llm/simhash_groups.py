@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.components import connected_components
@@ -194,3 +194,18 @@ def simhash_groups(
     return prints.join(named, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id, in all its columns.
+
+    ``options`` are those of ``simhash_groups``. Rows that share an id count as one document, and one of them
+    stays. Rows without an id are told apart by their text and give way to documents with one.
+    """
+    by_text = F.xxhash64(text_col).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), by_text).alias("key"))
+    groups = simhash_groups(spark, keyed.select("key", F.col("row").getField(text_col).alias("text")), "key", "text", **options)
+    first = groups.where("key = component_id").select("key").distinct()
+    kept = keyed.join(first, "key", "left_semi")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return kept.withColumn("place", place).where("place = 1").select("row.*")
