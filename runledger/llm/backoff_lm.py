@@ -11,6 +11,7 @@ Counting and scoring are joins and aggregations over a table of pairs, partition
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,47 +19,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm.texts import record_batch, written
+from runledger.llm.texts import byte_values, record_batch, spaced_words
 
 BACKOFF = 0.4
 _ID_BITS = 24
-_START = 1  # id of the start of a text; 0 is the unknown word
+_UNKNOWN, _START = 0, 1
+#: Stand for the number of texts with words and for the number of words; neither can be a word.
+_TEXTS, _WORDS = "", "\n"
 
 
-def _vocabulary(hashed: DataFrame, max_words: int) -> np.ndarray:
-    """Sorted hashes of the most frequent words."""
-    counts = hashed.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(max_words).select("word").toArrow()
-    return np.sort(top["word"].to_numpy())
+def _frequent_words(texts: DataFrame, max_words: int) -> tuple[dict[str, int], int, int]:
+    """The most frequent words with their counts, the number of texts with words, and of all words."""
+    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
-
-def _pairs(hashed: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[bytes] = Counter()
+            for text in byte_values(batch.column("text")):
+                words = spaced_words(text)
+                found.update(words)
+                found[_WORDS.encode()] += len(words)
+                found[_TEXTS.encode()] += bool(words)
+            yield record_batch(schema, [[w.decode() for w in found], list(found.values())])
+
+    counts = texts.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.where("n > 1").orderBy(F.desc(F.col("word").isin(_TEXTS, _WORDS)), F.desc("n"), "word")
+    words = {r["word"]: r["n"] for r in top.limit(max_words + 2).toArrow().to_pylist()}
+    return words, words.pop(_TEXTS, 1), words.pop(_WORDS, 1)
+
+
+def _pairs(texts: DataFrame, ids: dict[bytes, int]) -> DataFrame:
     """``(id, pair, n)``: how often each pair of neighbouring words stands in a document."""
-    shared = hashed.sparkSession.sparkContext.broadcast(vocabulary)  # at most max_words hashes
+    shared = texts.sparkSession.sparkContext.broadcast(ids)  # at most max_words words
     schema = pa.schema([("pair", pa.int64()), ("n", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = shared.value.get
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                words, sizes = batch.column("words").flatten().to_numpy(), np.diff(batch.column("words").offsets.to_numpy())
-                if not len(words):
-                    continue
-                place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                ids = np.where(known[place] == words, place + 2, 0) if len(known) else np.zeros(len(words), np.int64)
-                before = np.r_[_START, ids[:-1]]
-                before[(np.cumsum(sizes) - sizes)[sizes > 0]] = _START
-                row = np.repeat(np.arange(len(sizes)), sizes)
-                pair = before << _ID_BITS | ids
-                order = np.lexsort((pair, row))
-                row, pair = row[order], pair[order]
-                first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (pair[1:] != pair[:-1])])
-                new = record_batch(schema, [pair[first], np.diff(np.r_[first, len(row)])])
-                who = batch.column("id").take(pa.array(row[first]))
+                found = []
+                for row, text in enumerate(byte_values(batch.column("text"))):
+                    words = spaced_words(text)
+                    second = np.fromiter((known(w, _UNKNOWN) for w in words), np.int64, len(words))
+                    first = np.r_[_START, second[:-1]] if words else second
+                    found.append(row << (2 * _ID_BITS) | first << _ID_BITS | second)
+                keys, n = np.unique(np.concatenate(found), return_counts=True)
+                new = record_batch(schema, [keys & ((1 << 2 * _ID_BITS) - 1), n])
+                who = batch.column("id").take(pa.array(keys >> (2 * _ID_BITS)))
                 yield pa.RecordBatch.from_arrays([who, *new.columns], names=["id", *schema.names])
 
-    return hashed.mapInArrow(run, f"id {hashed.schema['id'].dataType.simpleString()}, pair long, n int")
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, pair long, n int")
 
 
 def score_documents(
@@ -73,21 +84,19 @@ def score_documents(
     is null. Rows with the same id count as one document, rows with a null id too. An empty table gives an
     empty result. ``max_words`` bounds the vocabulary, at most 16 million.
     """
-    lower = F.translate(F.coalesce(F.col(text_col), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.transform(F.array_remove(F.split(lower, r"[ \t-\r]+"), ""), lambda w: F.xxhash64(w))
-    hashed = docs.select(F.col(id_col).alias("id"), words.alias("words"))
-    pairs = _pairs(hashed, _vocabulary(hashed, max_words))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    frequent, n_texts, total = _frequent_words(texts, max_words)
+    ids = {word.encode(): i for i, word in enumerate(frequent, 2)}
+    counted = [(_UNKNOWN, max(total - sum(frequent.values()), 1)), (_START, n_texts), *enumerate(frequent.values(), 2)]
+    table = spark.createDataFrame(pa.table([*map(pa.array, zip(*counted))], names=["word", "n_word"]))
+    pairs = _pairs(texts, ids)
     counts = pairs.groupBy("pair").agg(F.sum("n").alias("n_pair"))
     first, second = F.shiftright("pair", _ID_BITS), F.col("pair").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
-    ends = counts.groupBy(second.alias("word")).agg(F.sum("n_pair").alias("n_word"))
-    starts = counts.groupBy(first.alias("context")).agg(F.sum("n_pair").alias("n_context"))
-    ends, starts = written(spark, ends, "words"), written(spark, starts, "words")
-    total = ends.agg(F.sum("n_word")).first()[0] or 1
     scored = (
         pairs.join(counts, "pair")
         .withColumns({"context": first, "word": second})
-        .join(F.broadcast(starts), "context")  # both have at most max_words + 2 rows
-        .join(F.broadcast(ends), "word")
+        .join(F.broadcast(table.toDF("context", "n_context")), "context")  # max_words + 2 rows
+        .join(F.broadcast(table), "word")
     )
     others = F.col("n_pair") - F.col("n")
     seen = F.log(others / F.col("n_context"))
