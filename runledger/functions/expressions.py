@@ -17,6 +17,10 @@ UNKNOWN = "unknown"
 _OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
+_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:.*)?$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -28,7 +32,7 @@ def clean_text(c: Column | str) -> Column:
 
 def app_name_key(c: Column | str) -> Column:
     """Grouping form of an application name: trimmed, lower-cased, 'unknown' if NULL or empty."""
-    trimmed = F.lower(F.regexp_replace(_col(c), _OUTER_SPACE, ""))
+    trimmed = F.lower(strip_space(c))
     return F.when(trimmed.isNull() | (trimmed == ""), F.lit(UNKNOWN)).otherwise(trimmed)
 
 
@@ -40,9 +44,33 @@ def metric_or_zero(c: Column | str) -> Column:
 zero_if_null = metric_or_zero
 
 
+def strip_space(c: Column | str) -> Column:
+    """Text without white space at both ends."""
+    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+
+
+def is_one_json_object(c: Column | str, options: dict[str, str] | None = None) -> Column:
+    """True if the text is one complete JSON object and nothing else; its fields may be of any kind.
+
+    The JSON reader stops after the first value and ignores the rest. So the text is read as the first
+    element of an array whose second element is a hash of the text: only a text that is a single value
+    leaves that element in its place.
+    """
+    text = strip_space(c)
+    mark = F.xxhash64(text).cast("string")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", options or {})
+    whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark)
+    return F.coalesce(text.startswith("{") & text.endswith("}") & whole, F.lit(False))
+
+
+#: The first and last millisecond of the years 1 to 9999.
+_FIRST_MS, _LAST_MS = -62135596800000, 253402300799999
+
+
 def epoch_ms_to_timestamp(c: Column | str) -> Column:
-    """Epoch milliseconds to a UTC timestamp."""
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds to a UTC timestamp; NULL outside the years 1 to 9999."""
+    ms = _col(c)
+    return F.when(ms.between(_FIRST_MS, _LAST_MS), F.timestamp_millis(ms))
 
 
 def job_status(result: Column | str) -> Column:
@@ -69,15 +97,15 @@ def parse_bool_text(c: Column | str) -> Column:
 
 
 def parse_epoch_or_iso(c: Column | str) -> Column:
-    """A time given as epoch milliseconds (number or digit text) or as ISO text.
+    """A time given as epoch milliseconds (a number in any notation) or as ISO text with a full date.
 
     ISO text with 'Z' or an offset is that instant; without a zone it is read
-    in the session zone, which the library pins to UTC.  Anything else is NULL.
+    in the session zone, which the library pins to UTC.  Anything else, and
+    any time outside the years 1 to 9999, is NULL.
     """
     s = _col(c)
-    return F.when(s.rlike(r"^[0-9]+$"), F.timestamp_millis(s.try_cast("bigint"))).otherwise(
-        s.try_cast("timestamp")
-    )
+    millis = s.try_cast("decimal(38,6)").try_cast("bigint")
+    return F.when(s.rlike(_NUMBER), epoch_ms_to_timestamp(millis)).when(s.rlike(_ISO_TIME), s.try_cast("timestamp"))
 
 
 def to_seconds(ms: Column | str) -> Column:

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runledger.functions import parse_int_text
+from runledger.functions import is_one_json_object, parse_int_text
 from runledger.schemas import APP_END, APP_START, JOB_END, JOB_START, STAGE_COMPLETED, STAGE_METRIC_NAMES
-from runledger.sources.landing import CORRUPT, JSON_OPTIONS, is_json_object
+from runledger.sources.landing import CORRUPT, JSON_OPTIONS
 
 S = T.StringType()
 
@@ -92,7 +92,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         "line",
         app_id_from_log_path(F.col("log_path")).alias("spark_app_id"),
         parsed.alias("_e"),
-    ).withColumn("_valid", is_json_object(F.col("line"), F.col("_e")))
+    ).withColumn("_valid", is_one_json_object("line"))
 
 
 def bad_event_lines(lines: DataFrame) -> DataFrame:

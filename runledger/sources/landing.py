@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runledger.functions import parse_bool_text, parse_epoch_or_iso, parse_int_text
+from runledger.functions import is_one_json_object, parse_bool_text, parse_epoch_or_iso, parse_int_text, strip_space
 from runledger.schemas import (
     APPLICATION_TABLE,
     JOB_TABLE,
@@ -44,22 +44,6 @@ def text_schema(table: str) -> T.StructType:
     return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
 
 
-def strip_space(c: Column) -> Column:
-    """Text without leading and trailing white space."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
-def is_json_object(line: Column, parsed: Column) -> Column:
-    """True when the line (trimmed) is exactly one JSON object that parsed cleanly."""
-    trimmed = strip_space(line)
-    return (
-        parsed.isNotNull()
-        & parsed.getField(CORRUPT).isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
-
-
 def _typed(field: T.StructField, raw: Column) -> Column:
     dtype = field.dataType
     if isinstance(dtype, T.TimestampType):
@@ -82,7 +66,7 @@ def _parsed_lines(lines: DataFrame, table: str) -> DataFrame:
 
 def normalize_records(lines: DataFrame, table: str) -> DataFrame:
     """Typed records of one stored table from its landing lines, with ``file_name, line_no``."""
-    parsed = _parsed_lines(lines, table).filter(is_json_object(F.col("line"), F.col("_j")))
+    parsed = _parsed_lines(lines, table).filter(is_one_json_object("line"))
     typed = [_typed(f, F.col("_j").getField(f.name)).alias(f.name) for f in TABLE_SCHEMAS[table].fields]
     return parsed.select("file_name", "line_no", *typed)
 
@@ -113,7 +97,7 @@ def landing_rejects(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", table_of.alias("table_name"), app_id.alias("_j")
     )
     reason = (
-        F.when(~is_json_object(F.col("line"), F.col("_j")), F.lit("malformed"))
+        F.when(~is_one_json_object("line"), F.lit("malformed"))
         .when(F.col("_j.spark_app_id").isNull(), F.lit("null_key"))
     )
     return (

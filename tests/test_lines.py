@@ -7,6 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from runledger.functions import is_one_json_object, parse_epoch_or_iso
 from runledger.schemas import LANDING_LINES, LOG_LINES
 from runledger.sources import driver_log, landing, metric_log
 from tests.events import ev, frame, metrics
@@ -106,3 +107,40 @@ def test_metric_log_round_trip(spark, scratch):
     first = back.filter("kind = 'APPLICATION'").first().line
     payload = json.loads(first.split("] ", 1)[1])
     assert list(payload)[:3] == ["spark_app_id", "app_name", "start_time"] and payload["success_flag"] is True
+
+
+def test_only_whole_json_objects_count(spark):
+    # Made-up lines: several objects on a line, text after an object, and valid objects of another shape.
+    bad = ['{"a":1}{"a":2}', '{"a":1} {"a":2}', '{"a":1} garbage }', '{"a":1},{"a":2}', '{"a":1}],[{"a":2}', '{"a":1},"v":{"a":2}', '{"a":1', "[1]", "7", "", None]
+    good = ['{"a":1}', ' {"a":{"b":[1,2]}} ', "{}", '{"a":"}{"}', '{"Event":"Other","Stage Info":"text"}']
+    frame = spark.createDataFrame([(x,) for x in bad + good], "line string")
+    found = [r[0] for r in frame.select(is_one_json_object("line")).collect()]
+    assert found == [False] * len(bad) + [True] * len(good)
+
+
+def test_joined_records_are_rejected_everywhere(spark):
+    # Made-up lines of writers that share an output.
+    two = '{"spark_app_id":"c"}{"spark_app_id":"d"}'
+    lines = landing_frame(spark, [("jobs/batch-1.jsonl", 1, two)])
+    assert landing.normalize_jobs(lines).count() == 0
+    assert [r.reason for r in landing.landing_rejects(lines).collect()] == ["malformed"]
+    tagged = '[SPARK_METRICS][JOB] {"spark_app_id":"c"}[SPARK_METRICS][JOB] {"spark_app_id":"d"}'
+    log = spark.createDataFrame([("/driver-logs/c/stdout", 1, tagged)], LOG_LINES)
+    assert driver_log.parse_metric_log(log).count() == 0
+    assert [r.reason for r in driver_log.metric_log_rejects(log).collect()] == ["malformed"]
+
+
+def test_times_never_stop_a_load(spark):
+    cases = {
+        "1706000000000000000": None,
+        "12:30": None,
+        "2024": dt.datetime(1970, 1, 1, 0, 0, 2, 24000),
+        "-1000": dt.datetime(1969, 12, 31, 23, 59, 59),
+        "1.7e12": dt.datetime(2023, 11, 14, 22, 13, 20),
+        "2024-01-02": dt.datetime(2024, 1, 2),
+        "2024-01-02T03:04:05+01:00": dt.datetime(2024, 1, 2, 2, 4, 5),
+        "99999999999999999999999999999999999999999999": None,
+        "2024-13-45": None,
+    }
+    frame = spark.createDataFrame([(k,) for k in cases], "t string").select("t", parse_epoch_or_iso("t").alias("at"))
+    assert {r.t: r.at for r in frame.collect()} == cases
