@@ -281,3 +281,11 @@ def metric_log_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def driver_log_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return driver_log.driver_log_error_summary(_driver_lines(spark, base_dir))
+
+
+def executor_time_by_day_and_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.executor_time_by_day_and_name(_stages(spark, base_dir), _apps(spark, base_dir))
+
+
+def driver_log_problem_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return driver_log.driver_log_problem_patterns(_table(spark, base_dir, "driver_log_lines"))

@@ -40,51 +40,24 @@ def running_sum(
 
 
 def previous_values(
-    df: DataFrame, group: str, order: list[str], value: str, k: int, out: str = "previous"
+    df: DataFrame, group: str, order: list[str], value: str, k: int, bucket: Column, out: str = "previous"
 ) -> DataFrame:
-    """Add ``out``: the ``value`` of up to ``k`` rows just before each row within its group.
+    """Add ``out``: the ``value`` of up to ``k`` rows just before each row within its group, oldest first.
 
-    The rows are sorted globally by ``(group, *order)`` with range partitioning
-    (so one large group spans many partitions), numbered densely with a
-    per-partition row index plus the row counts of earlier partitions, and
-    the previous rows are fetched with an equi-join on ``(group, position - i)``
-    for i = 1..k.  No step puts a whole group into one task.  ``out`` lists
-    the previous values oldest first; ``order`` must make rows unique within
-    a group for the result to be deterministic.
+    ``bucket`` maps the order to a coarse, monotone bucket (e.g. the hour), so a window holds one bucket of
+    a group, not the whole group. Rows early in a bucket also need values from before it. These come from a
+    small table with the last ``k`` values of each bucket: the ``k`` buckets before hold at least ``k``
+    values. ``order`` must make rows unique within a group, and ``value`` must not be null.
     """
-    sorted_rows = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    tagged = sorted_rows.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_seq", F.monotonically_increasing_id()
-    )
-    local = Window.partitionBy("_part").orderBy("_seq")
-    indexed = tagged.withColumn("_local", F.row_number().over(local) - 1)
-    counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    positioned = indexed.join(offsets, "_part").withColumn("_pos", F.col("_offset") + F.col("_local"))
-    positioned = positioned.drop("_part", "_seq", "_local", "_offset")
-    probes = positioned.select(
-        F.col(group).alias("_g"),
-        F.col("_pos").alias("_me"),
-        F.explode(F.sequence(F.lit(1), F.lit(k))).alias("_back"),
-    ).withColumn("_pos", F.col("_me") - F.col("_back"))
-    earlier = positioned.select(F.col(group).alias("_g"), "_pos", F.col(value).alias("_v"))
-    found = (
-        probes.join(earlier, ["_g", "_pos"], "inner")
-        .groupBy("_g", "_me")
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("_back"), F.col("_v")))).alias("_prev"))
-        .select(
-            F.col("_g").alias("_pg"),
-            F.col("_me"),
-            F.reverse(F.transform("_prev", lambda s: s.getField("_v"))).alias(out),
-        )
-    )
-    return (
-        positioned.join(found, (F.col(group).eqNullSafe(F.col("_pg"))) & (F.col("_pos") == F.col("_me")), "left")
-        .withColumn(out, F.coalesce(F.col(out), F.array().cast(f"array<{df.schema[value].dataType.simpleString()}>")))
-        .drop("_pg", "_me", "_pos")
-    )
+    rows = df.withColumn("_bucket", bucket)
+    by_bucket = Window.partitionBy(group, "_bucket")
+    before = by_bucket.orderBy(*order).rowsBetween(-k, -1)
+    from_end = F.row_number().over(by_bucket.orderBy(*[F.desc(c) for c in order]))
+    last = rows.withColumn("_back", from_end).where(F.col("_back") <= k).groupBy(group, "_bucket")
+    last = last.agg(F.sort_array(F.collect_list(F.struct((-F.col("_back")).alias("at"), F.col(value).alias("v")))).alias("_last"))
+    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(-k, -1)
+    carried = last.select(group, "_bucket", F.flatten(F.collect_list("_last.v").over(earlier)).alias("_carried"))
+    both = F.concat("_carried", F.collect_list(value).over(before))
+    joined = rows.join(carried, [group, "_bucket"]).withColumn("_both", both)
+    recent = F.slice("_both", F.greatest(F.size("_both") - k + 1, F.lit(1)), F.lit(k))
+    return joined.withColumn(out, recent).drop("_bucket", "_carried", "_both")

@@ -339,7 +339,7 @@ def run_duration_regression(apps: DataFrame, history: int = 5, min_history: int
         F.col("end_time").isNotNull() & F.col("duration_ms").isNotNull() & (F.col("start_time") > _epoch())
     ).withColumn("app_name", app_name_key("app_name"))
     # The previous runs of the same name, found without putting a whole name in one task.
-    with_prev = previous_values(runs, "app_name", ["end_time", APP], "duration_ms", history, out="_prev")
+    with_prev = previous_values(runs, "app_name", ["end_time", APP], "duration_ms", history, F.date_trunc("hour", "end_time"), "_prev")
     scored = with_prev.filter(F.size("_prev") >= min_history).withColumn("baseline_ms", _median_of_array(F.col("_prev")))
     ratio = F.when(F.col("baseline_ms") != 0, F.col("duration_ms").cast("double") / F.col("baseline_ms"))
     return scored.select(
@@ -416,3 +416,20 @@ def job_duration_histogram(jobs: DataFrame) -> DataFrame:
             "jobs",
         )
     )
+
+
+def executor_time_by_day_and_name(stages: DataFrame, apps: DataFrame) -> DataFrame:
+    """Executor run and CPU time per UTC day and application name, for chargeback.
+
+    Each application has one name, the smallest of its records' names, so no stage row is charged twice;
+    stages of unknown applications are charged to ``unknown``.
+    """
+    names = apps.filter(F.col(APP).isNotNull()).groupBy(APP).agg(F.min(app_name_key("app_name")).alias("app_name"))
+    per_app = stages.dropDuplicates().groupBy(F.to_date("created_at").alias("day"), APP).agg(
+        F.sum(F.coalesce("executor_run_time", F.lit(0))).alias("run_time_ms"),
+        F.sum(F.coalesce("executor_cpu_time", F.lit(0))).alias("cpu_ns"),
+    )
+    named = per_app.join(names, APP, "left").withColumn("app_name", F.coalesce("app_name", F.lit("unknown")))
+    return named.groupBy("day", "app_name").agg(
+        F.sum("run_time_ms").alias("run_time_ms"), F.sum("cpu_ns").alias("cpu_ns")
+    )
