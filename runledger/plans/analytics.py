@@ -239,17 +239,20 @@ def running_apps_hourly(apps: DataFrame) -> DataFrame:
     rows = apps.filter(complete_keys(apps, [APP, "start_time", "end_time"])).filter(
         (F.col("start_time") > _epoch()) & (F.col("end_time") > F.col("start_time"))
     )
-    hours = rows.select(
-        APP,
-        F.explode(
-            F.sequence(
-                F.date_trunc("hour", "start_time"),
-                F.date_trunc("hour", F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND")),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("hour_start"),
-    )
-    return hours.groupBy("hour_start").agg(F.count_distinct(APP).alias("applications"))
+    hour = lambda time: F.floor(F.unix_micros(time) / 3_600_000_000)
+    spans = rows.select(APP, hour(F.col("start_time")).alias("first"), hour(F.col("end_time") - F.expr("INTERVAL 1 MICROSECOND")).alias("last"))
+    # Stored repeats of an application can overlap; each hour counts it once.
+    own = Window.partitionBy(APP).orderBy("first", "last")
+    apart = F.col("first") > F.max("last").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("_span", F.sum("_new").over(own))
+    spans = spans.groupBy(APP, "_span").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # Count starts and ends per hour, so a long run costs two rows and not one for each hour.
+    change = F.explode(F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("n")), F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("n"))))
+    changes = spans.select(change.alias("c")).groupBy("c.at").agg(F.sum("c.n").alias("n"))
+    calendar = Window.orderBy("at")  # one row for each hour in which anything starts or ends
+    running = changes.select("at", F.sum("n").over(calendar).alias("applications"), F.lead("at").over(calendar).alias("next"))
+    hours = running.filter("applications > 0").select(F.explode(F.sequence("at", F.col("next") - 1)).alias("at"), "applications")
+    return hours.select(F.timestamp_seconds(F.col("at") * 3600).alias("hour_start"), "applications")
 
 
 def app_totals_consistency(apps: DataFrame, stages: DataFrame) -> DataFrame:

@@ -531,8 +531,13 @@ class LifecycleStateProcessor(StatefulProcessor):
 
 
 def prepare_events(events: DataFrame) -> DataFrame:
-    """Flatten the metrics and add a 128-bit row fingerprint used to drop exact repeats."""
-    cols = [F.col(c) for c in events.columns]
+    """Flatten the metrics and add a 128-bit row fingerprint used to drop exact repeats.
+
+    The fingerprint is taken of the row as JSON with its NULL fields, since a hash of columns skips NULLs and
+    takes rows for equal whose values stand in different columns. Metrics travel as text: pandas would turn
+    whole numbers beside a NULL into doubles and round them.
+    """
+    row = F.to_json(F.struct(*events.columns), {"ignoreNullFields": "false"})
     return events.select(
         APP,
         "kind",
@@ -545,9 +550,9 @@ def prepare_events(events: DataFrame) -> DataFrame:
         "stage_attempt",
         "num_tasks",
         "stage_name",
-        *[F.col("metrics").getField(m).alias(m) for m in STAGE_METRIC_NAMES],
-        F.xxhash64(*cols).alias("h1"),
-        F.xxhash64(F.lit("runledger"), *cols).alias("h2"),
+        *[F.col("metrics").getField(m).cast("string").alias(m) for m in STAGE_METRIC_NAMES],
+        F.xxhash64(row).alias("h1"),
+        F.xxhash64(F.lit("runledger"), row).alias("h2"),
     )
 
 

@@ -158,3 +158,22 @@ def test_keyed_state_equals_batch_on_table(spark, scratch, folder):
         F.count_distinct("spark_app_id").alias("applications"),
     )
     assert same(updates.hourly_stage_load(), hourly)
+
+
+def test_metrics_beside_nulls_stay_exact(spark, scratch):
+    """Rows that differ only in which metric is missing are two attempts, and large numbers keep their last digit."""
+    root = f"{scratch}/exact-{uuid.uuid4().hex[:8]}"
+    big = 9_007_199_254_740_993
+    only = lambda **m: {name: m.get(name) for name in metrics(1)}
+    rows = [
+        ev("a", "STAGE_COMPLETED", 10, stage=1, attempt=0, tasks=1, stage_name="s", m=only(executor_run_time=5)),
+        ev("a", "STAGE_COMPLETED", 10, stage=1, attempt=0, tasks=1, stage_name="s", m=only(executor_cpu_time=5)),
+        ev("a", "STAGE_COMPLETED", 11, stage=2, attempt=0, tasks=1, stage_name="s", m=only(executor_cpu_time=big)),
+        ev("a", "APP_END", 20),
+    ]
+    events = frame(spark, rows)
+    events.write.parquet(f"{root}/source/run-0")
+    views = LifecycleUpdates(spark, f"{root}/records")
+    views.start(stream_parquet(spark, f"{root}/source/run-*", LIFECYCLE_EVENTS), f"{root}/checkpoint").awaitTermination()
+    assert same(views.application_metrics(), lifecycle.application_metrics(events))
+    assert views.application_metrics().first().total_executor_cpu_time == big + 5
