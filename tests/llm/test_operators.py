@@ -185,7 +185,8 @@ def test_line_quality(docs):
 
 
 def test_failing_lines_go_before_documents(spark):
-    prose = "The quick brown fox jumps over the lazy dog and then it rests for a while, as it has every day. " * 2 + "Then it is night."
+    prose = "The quick brown fox jumps over the lazy dog and then it rests for a while, as it has every day. Then comes the night, "
+    prose += "and all the animals of the forest go to sleep until a new morning wakes them up again."
     noise = ["Home | News | Sport | Contact", "BUY!! NOW!! CHEAP!! TODAY!!", "a### b$$$ c%%% d&&&", "Menu", "We use cookies. Read more."]
     rows = [(0, "\n".join([prose, *noise])), (1, "\n".join([prose] + noise * 6))]
     got = by_id(line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "*"))
