@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from runledger.llm.texts import byte_values, record_batch, spaced_words
 BACKOFF = 0.4
 _ID_BITS = 24
 _UNKNOWN, _START = 0, 1
+#: Word pairs that a task holds before it adds them up.
+_MOST_PAIRS = 4_000_000
 #: Stand for the number of texts with words and for the number of words; neither can be a word.
 _TEXTS, _WORDS = "", "\n"
 
@@ -48,22 +51,49 @@ def _frequent_words(texts: DataFrame, max_words: int) -> tuple[dict[str, int], i
     return words, words.pop(_TEXTS, 1), words.pop(_WORDS, 1)
 
 
-def _pairs(texts: DataFrame, ids: dict[bytes, int]) -> DataFrame:
+def _neighbours(text: bytes | None, ids: dict[bytes, int]) -> np.ndarray:
+    """The pair of each word of a text and the word before it, as one number."""
+    words = spaced_words(text)
+    second = np.fromiter((ids.get(w, _UNKNOWN) for w in words), np.int64, len(words))
+    first = np.r_[_START, second[:-1]] if words else second
+    return first << _ID_BITS | second
+
+
+def _pair_counts(texts: DataFrame, ids: Broadcast) -> DataFrame:
+    """``(pair, n_pair)``: how often each pair of neighbouring words stands in the corpus.
+
+    Tasks add up many texts at a time and hand on sorted pairs, which the shuffle packs well.
+    """
+    schema = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for text in byte_values(batch.column("text")):
+                found.append(_neighbours(text, ids.value))
+                size += len(found[-1])
+                if size > _MOST_PAIRS:
+                    yield record_batch(schema, np.unique(np.concatenate(found), return_counts=True))
+                    found, size = [], 0
+        if found:
+            yield record_batch(schema, np.unique(np.concatenate(found), return_counts=True))
+
+    counted = texts.select("text").mapInArrow(run, "pair long, n long")
+    return counted.groupBy("pair").agg(F.sum("n").alias("n_pair"))
+
+
+def _pairs(texts: DataFrame, ids: Broadcast) -> DataFrame:
     """``(id, pair, n)``: how often each pair of neighbouring words stands in a document."""
-    shared = texts.sparkSession.sparkContext.broadcast(ids)  # at most max_words words
     schema = pa.schema([("pair", pa.int64()), ("n", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value.get
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                found = []
-                for row, text in enumerate(byte_values(batch.column("text"))):
-                    words = spaced_words(text)
-                    second = np.fromiter((known(w, _UNKNOWN) for w in words), np.int64, len(words))
-                    first = np.r_[_START, second[:-1]] if words else second
-                    found.append(row << (2 * _ID_BITS) | first << _ID_BITS | second)
+                found = [
+                    row << (2 * _ID_BITS) | _neighbours(text, ids.value)
+                    for row, text in enumerate(byte_values(batch.column("text")))
+                ]
                 keys, n = np.unique(np.concatenate(found), return_counts=True)
                 new = record_batch(schema, [keys & ((1 << 2 * _ID_BITS) - 1), n])
                 who = batch.column("id").take(pa.array(keys >> (2 * _ID_BITS)))
@@ -89,11 +119,11 @@ def score_documents(
     ids = {word.encode(): i for i, word in enumerate(frequent, 2)}
     counted = [(_UNKNOWN, max(total - sum(frequent.values()), 1)), (_START, n_texts), *enumerate(frequent.values(), 2)]
     table = spark.createDataFrame(pa.table([*map(pa.array, zip(*counted))], names=["word", "n_word"]))
-    pairs = _pairs(texts, ids)
-    counts = pairs.groupBy("pair").agg(F.sum("n").alias("n_pair"))
+    shared = spark.sparkContext.broadcast(ids)  # at most max_words words
     first, second = F.shiftright("pair", _ID_BITS), F.col("pair").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
     scored = (
-        pairs.join(counts, "pair")
+        _pairs(texts, shared)
+        .join(_pair_counts(texts, shared), "pair")
         .withColumns({"context": first, "word": second})
         .join(F.broadcast(table.toDF("context", "n_context")), "context")  # max_words + 2 rows
         .join(F.broadcast(table), "word")
