@@ -149,14 +149,29 @@ def _status(result) -> str:
     return "SUCCEEDED" if result == "JobSucceeded" else "FAILED"
 
 
+def _later(a, b):
+    """The later of two times, of which either may be missing."""
+    return max((t for t in (a, b) if t is not None), default=None)
+
+
+def _within(t, end: int) -> bool:
+    """Whether the end-of-application gate keeps a time; a missing one never passes an end."""
+    return t is not None and t <= end
+
+
+def _time_order(t):
+    # A missing time comes before all others (as struct ordering does).
+    return (t is not None, t or 0)
+
+
 def _end_order(e):
     # Earliest end; among equal times a NULL result first, then by text (as struct ordering does).
-    return (e["t"], 0 if e["r"] is None else 1, e["r"] or "")
+    return (*_time_order(e["t"]), 0 if e["r"] is None else 1, e["r"] or "")
 
 
 def _start_order(s):
     # Latest start; among equal times a larger stage count wins, NULL lowest.
-    return (s["t"], 0 if s["n"] is None else 1, s["n"] or 0)
+    return (*_time_order(s["t"]), 0 if s["n"] is None else 1, s["n"] or 0)
 
 
 class _Pages:
@@ -224,10 +239,11 @@ class LifecycleStateProcessor(StatefulProcessor):
 
     def _load_meta(self) -> dict:
         if self.meta.exists():
-            return json.loads(self.meta.get()[0])
+            return {"untimed": False} | json.loads(self.meta.get()[0])
         return {
             "end": None,
             "max_t": None,
+            "untimed": False,
             "version": 0,
             "starts": [],
             "total_jobs": 0,
@@ -255,12 +271,12 @@ class LifecycleStateProcessor(StatefulProcessor):
         meta["version"] += 1
         out: list[dict] = []
 
-        ends = [int(t) for t in batch.loc[batch["kind"] == "APP_END", "event_time_ms"]]
+        ends = [int(t) for t in batch.loc[batch["kind"] == "APP_END", "event_time_ms"].dropna()]
         old_end = meta["end"]
         new_end = min([e for e in [old_end, *ends] if e is not None], default=None)
         meta["end"] = new_end
         gate_moved = new_end is not None and new_end != old_end
-        cut = gate_moved and meta["max_t"] is not None and meta["max_t"] > new_end
+        cut = gate_moved and (meta["untimed"] or meta["max_t"] is not None and meta["max_t"] > new_end)
 
         kept = batch if new_end is None else batch[batch["event_time_ms"] <= new_end]
         changed_jobs: set[int] = set()
@@ -270,8 +286,9 @@ class LifecycleStateProcessor(StatefulProcessor):
         job_rows: dict[int, list[dict]] = {}
         stage_rows: dict[int, list[dict]] = {}
         for r in kept.to_dict("records"):
-            t = int(r["event_time_ms"])
-            meta["max_t"] = t if meta["max_t"] is None else max(meta["max_t"], t)
+            t = _int(r["event_time_ms"])
+            meta["max_t"] = _later(meta["max_t"], t)
+            meta["untimed"] |= t is None
             kind = r["kind"]
             if kind == "APP_START":
                 entry = [t, _clean(_none(r["app_name"]))]
@@ -293,7 +310,7 @@ class LifecycleStateProcessor(StatefulProcessor):
                     continue
                 seen.add(h)
                 added = True
-                t = int(r["event_time_ms"])
+                t = _int(r["event_time_ms"])
                 if r["kind"] == "JOB_START":
                     ids = r["stage_ids"]
                     ids = None if ids is None or not hasattr(ids, "__len__") else [_int(x) for x in ids]
@@ -324,7 +341,7 @@ class LifecycleStateProcessor(StatefulProcessor):
                 seen.add(h)
                 added = True
                 row = {
-                    "t": int(r["event_time_ms"]),
+                    "t": _int(r["event_time_ms"]),
                     "attempt": _int(r["stage_attempt"]),
                     "tasks": _int(r["num_tasks"]),
                     "name": _clean(_none(r["stage_name"])),
@@ -375,16 +392,17 @@ class LifecycleStateProcessor(StatefulProcessor):
     def _refold(self, app: str, meta: dict) -> list[dict]:
         end = meta["end"]
         out: list[dict] = []
-        meta["starts"] = [s for s in meta["starts"] if s[0] <= end]
+        meta["starts"] = [s for s in meta["starts"] if _within(s[0], end)]
         meta["total_jobs"] = 0
         meta["total_stages"] = 0
         meta["totals"] = [0] * len(TOTAL_NAMES)
         meta["max_t"] = None
+        meta["untimed"] = False
         links: dict[int, int] = {}
         self.jobs.load_all()
         for jk, job in list(self.jobs.items()):
-            job["starts"] = [s for s in job["starts"] if s["t"] <= end]
-            job["ends"] = [e for e in job["ends"] if e["t"] <= end]
+            job["starts"] = [s for s in job["starts"] if _within(s["t"], end)]
+            job["ends"] = [e for e in job["ends"] if _within(e["t"], end)]
             out.append(self._job_record(app, jk, job))
             if not job["starts"] and not job["ends"]:
                 self.jobs.remove(jk)
@@ -410,7 +428,7 @@ class LifecycleStateProcessor(StatefulProcessor):
         for sk, rows_of_stage in list(self.stages.items()):
             keep = []
             for row in rows_of_stage:
-                if row["t"] > end:
+                if not _within(row["t"], end):
                     out.append(self._stage_tombstone(app, row))
                     continue
                 keep.append(row)
@@ -438,6 +456,8 @@ class LifecycleStateProcessor(StatefulProcessor):
         by_hour: dict[int, list[int]] = {}
         idx = {m: STAGE_METRIC_NAMES.index(m) for m in STAGE_METRIC_NAMES}
         for row in rows:
+            if row["t"] is None:
+                continue  # belongs to no hour
             hour = row["t"] - row["t"] % HOUR_MS
             acc = by_hour.setdefault(hour, [0, 0, 0, 0])
             m = row["m"]
@@ -465,12 +485,12 @@ class LifecycleStateProcessor(StatefulProcessor):
         end = min(ends, key=_end_order)
         starts = job.get("starts") or []
         start = max(starts, key=_start_order) if starts else None
-        start_ms = start["t"] if start else end["t"]
+        start_ms = end["t"] if start is None or start["t"] is None else start["t"]
         rec.update(
             spark_job_id=_id(jk),
             start_ms=start_ms,
             end_ms=end["t"],
-            duration_ms=end["t"] - start_ms,
+            duration_ms=None if end["t"] is None else end["t"] - start_ms,
             num_stages=start["n"] if start else None,
             status=_status(end["r"]),
         )
@@ -505,18 +525,18 @@ class LifecycleStateProcessor(StatefulProcessor):
     def _latest_start(meta: dict):
         if not meta["starts"]:
             return None
-        return min(meta["starts"], key=lambda s: (-s[0], s[1]))
+        return min(meta["starts"], key=lambda s: (s[0] is not None, -(s[0] or 0), s[1]))
 
     def _context_record(self, app: str, meta: dict) -> dict:
         rec = self._blank("context", app, "")
         start = self._latest_start(meta)
-        rec.update(app_name=start[1] if start else "unknown", start_ms=start[0] if start else 0)
+        rec.update(app_name=start[1] if start else "unknown", start_ms=(start[0] or 0) if start else 0)
         return rec
 
     def _app_record(self, app: str, meta: dict) -> dict:
         rec = self._blank("app", app, "")
         start = self._latest_start(meta)
-        start_ms = start[0] if start else 0
+        start_ms = (start[0] or 0) if start else 0
         end = meta["end"]
         rec.update(
             app_name=start[1] if start else "unknown",

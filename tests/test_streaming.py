@@ -177,3 +177,26 @@ def test_metrics_beside_nulls_stay_exact(spark, scratch):
     views.start(stream_parquet(spark, f"{root}/source/run-*", LIFECYCLE_EVENTS), f"{root}/checkpoint").awaitTermination()
     assert same(views.application_metrics(), lifecycle.application_metrics(events))
     assert views.application_metrics().first().total_executor_cpu_time == big + 5
+
+
+def test_events_without_a_time(spark, scratch):
+    """They count like in the batch: kept while their application runs, dropped once it has an end."""
+    stage = dict(attempt=0, tasks=1, stage_name="s", m=metrics(2))
+    first = [
+        ev("open", "APP_START", None, name="untimed"),
+        ev("open", "JOB_START", None, job=1, stage_ids=[1]),
+        ev("open", "STAGE_COMPLETED", None, stage=1, **stage),
+        ev("open", "JOB_END", 30, job=1, result="JobSucceeded"),
+        ev("open", "JOB_START", 5, job=2, stage_ids=[2]),
+        ev("open", "JOB_END", None, job=2, result="JobFailed"),
+        ev("over", "STAGE_COMPLETED", None, stage=1, **stage),
+        ev("over", "STAGE_COMPLETED", 10, stage=2, **stage),
+        ev("over", "APP_END", None),
+    ]
+    second = [ev("over", "APP_END", 20), ev("over", "JOB_END", None, job=1, result="JobFailed")]
+    updates = _deliver_runs(spark, None, f"{scratch}/untimed-{uuid.uuid4().hex[:8]}", [first, second])
+    events = frame(spark, first + second)
+    assert same(updates.job_metrics(), lifecycle.job_metrics(events))
+    assert same(updates.stage_metrics(), lifecycle.stage_metrics(events))
+    assert same(updates.application_metrics(), lifecycle.application_metrics(events))
+    assert same(updates.app_context(), lifecycle.app_context(events))
