@@ -5,8 +5,9 @@ share of its pair among all pairs with the same first word, or a fixed fraction
 where no other document has the pair. A document's own pairs are not counted for it, otherwise every text
 would look familiar.
 
-The vocabulary holds the most frequent words, up to a fixed number; all others count as one unknown word.
-Counting and scoring are joins and aggregations over a table of pairs, partitioned by the pair.
+Every word counts as itself, however rare. Frequent words have short numbers and counts that each task holds;
+all others go by a 64-bit hash and are looked up in a table of counts by a join. Word pairs are counted where
+the documents' pairs meet, partitioned by the pair.
 """
 
 from __future__ import annotations
@@ -16,23 +17,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runledger.llm.texts import byte_values, record_batch, spaced_words
+from runledger.llm.texts import byte_values, record_batch, spaced_words, written
 
 BACKOFF = 0.4
 _ID_BITS = 24
-_UNKNOWN, _START = 0, 1
-#: Word pairs that a task holds before it adds them up.
-_MOST_PAIRS = 4_000_000
+_START = 1
+#: Set in the hashes of rare words, which makes them negative; the numbers of frequent words are positive.
+_RARE = -(1 << 63)
 #: Stand for the number of texts with words and for the number of words; neither can be a word.
 _TEXTS, _WORDS = "", "\n"
 
 
-def _frequent_words(texts: DataFrame, max_words: int) -> tuple[dict[str, int], int, int]:
-    """The most frequent words with their counts, the number of texts with words, and of all words."""
+def _word_counts(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """``(word, n)`` of all words that stand in the corpus more than once, and the two totals."""
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,64 +48,62 @@ def _frequent_words(texts: DataFrame, max_words: int) -> tuple[dict[str, int], i
             yield record_batch(schema, [[w.decode() for w in found], list(found.values())])
 
     counts = texts.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where("n > 1").orderBy(F.desc(F.col("word").isin(_TEXTS, _WORDS)), F.desc("n"), "word")
-    words = {r["word"]: r["n"] for r in top.limit(max_words + 2).toArrow().to_pylist()}
-    return words, words.pop(_TEXTS, 1), words.pop(_WORDS, 1)
+    return written(spark, counts.where("n > 1"), "word-counts")
 
 
-def _neighbours(text: bytes | None, ids: dict[bytes, int]) -> np.ndarray:
-    """The pair of each word of a text and the word before it, as one number."""
-    words = spaced_words(text)
-    second = np.fromiter((ids.get(w, _UNKNOWN) for w in words), np.int64, len(words))
-    first = np.r_[_START, second[:-1]] if words else second
-    return first << _ID_BITS | second
-
+def _frequent_words(counts: DataFrame, held_words: int) -> tuple[dict[str, int], int, int]:
+    """The most frequent words with their counts, the number of texts with words, and of all words."""
+    top = counts.orderBy(F.desc(F.col("word").isin(_TEXTS, _WORDS)), F.desc("n"), "word")
+    words = {r["word"]: r["n"] for r in top.limit(held_words + 2).toArrow().to_pylist()}
+    return words, words.pop(_TEXTS, 1), words.pop(_WORDS, 1)
 
-def _pair_counts(texts: DataFrame, ids: Broadcast) -> DataFrame:
-    """``(pair, n_pair)``: how often each pair of neighbouring words stands in the corpus.
 
-    Tasks add up many texts at a time and hand on sorted pairs, which the shuffle packs well.
-    """
-    schema = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
+def _word_keys(text: bytes | None, ids: dict[bytes, int]) -> np.ndarray:
+    """The number of each frequent word of a text, and the hash of each other one."""
+    words = spaced_words(text)
+    rare = lambda word: (xxhash.xxh64_intdigest(word, 42) & ~_RARE) + _RARE
+    return np.fromiter((ids.get(w) or rare(w) for w in words), np.int64, len(words))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, size = [], 0
-        for batch in batches:
-            for text in byte_values(batch.column("text")):
-                found.append(_neighbours(text, ids.value))
-                size += len(found[-1])
-                if size > _MOST_PAIRS:
-                    yield record_batch(schema, np.unique(np.concatenate(found), return_counts=True))
-                    found, size = [], 0
-        if found:
-            yield record_batch(schema, np.unique(np.concatenate(found), return_counts=True))
 
-    counted = texts.select("text").mapInArrow(run, "pair long, n long")
-    return counted.groupBy("pair").agg(F.sum("n").alias("n_pair"))
+def _counted_rows(*columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of some columns, and how often each occurs."""
+    order = np.lexsort(columns)
+    ordered = [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in ordered])
+    starts = np.flatnonzero(new)
+    return [*(c[starts] for c in ordered), np.diff(np.r_[starts, len(order)])]
 
 
 def _pairs(texts: DataFrame, ids: Broadcast) -> DataFrame:
-    """``(id, pair, n)``: how often each pair of neighbouring words stands in a document."""
-    schema = pa.schema([("pair", pa.int64()), ("n", pa.int32())])
+    """``(id, first, second, n)``: how often each pair of neighbouring words stands in a document.
+
+    Two frequent words are packed into ``first``, and ``second`` is 0; this halves what the shuffle writes.
+    """
+    schema = pa.schema([("first", pa.int64()), ("second", pa.int64()), ("n", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                found = [
-                    row << (2 * _ID_BITS) | _neighbours(text, ids.value)
-                    for row, text in enumerate(byte_values(batch.column("text")))
-                ]
-                keys, n = np.unique(np.concatenate(found), return_counts=True)
-                new = record_batch(schema, [keys & ((1 << 2 * _ID_BITS) - 1), n])
-                who = batch.column("id").take(pa.array(keys >> (2 * _ID_BITS)))
+                found = [_word_keys(text, ids.value) for text in byte_values(batch.column("text"))]
+                row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                second = np.concatenate(found)
+                first = np.concatenate([np.r_[_START, f[:-1]] if len(f) else f for f in found])
+                rare = (first | second) < 0
+                keys, n = np.unique((row << 2 * _ID_BITS | first << _ID_BITS | second)[~rare], return_counts=True)
+                rare_second, rare_first, rare_row, rare_n = _counted_rows(second[rare], first[rare], row[rare])
+                packed = keys & ((1 << 2 * _ID_BITS) - 1)
+                columns = [np.r_[packed, rare_first], np.r_[np.zeros_like(packed), rare_second], np.r_[n, rare_n]]
+                new = record_batch(schema, columns)
+                who = batch.column("id").take(pa.array(np.r_[keys >> 2 * _ID_BITS, rare_row]))
                 yield pa.RecordBatch.from_arrays([who, *new.columns], names=["id", *schema.names])
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, pair long, n int")
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, first long, second long, n int")
 
 
 def score_documents(
-    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_words: int = 200_000
+    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_words: int = 200_000
 ) -> DataFrame:
     """``(id_col, n_words, log_score, perplexity)``: one row for each id.
 
@@ -112,30 +112,46 @@ def score_documents(
 
     Null and empty texts have no words: their ``n_words`` and ``log_score`` are 0 and their ``perplexity``
     is null. Rows with the same id count as one document, rows with a null id too. An empty table gives an
-    empty result. ``max_words`` bounds the vocabulary, at most 16 million.
+    empty result. Each task holds the ``held_words`` most frequent words, at most 16 million; the result does
+    not depend on it.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    frequent, n_texts, total = _frequent_words(texts, max_words)
-    ids = {word.encode(): i for i, word in enumerate(frequent, 2)}
-    counted = [(_UNKNOWN, max(total - sum(frequent.values()), 1)), (_START, n_texts), *enumerate(frequent.values(), 2)]
-    table = spark.createDataFrame(pa.table([*map(pa.array, zip(*counted))], names=["word", "n_word"]))
-    shared = spark.sparkContext.broadcast(ids)  # at most max_words words
-    first, second = F.shiftright("pair", _ID_BITS), F.col("pair").bitwiseAND(F.lit((1 << _ID_BITS) - 1))
-    scored = (
-        _pairs(texts, shared)
-        .join(_pair_counts(texts, shared), "pair")
-        .withColumns({"context": first, "word": second})
-        .join(F.broadcast(table.toDF("context", "n_context")), "context")  # max_words + 2 rows
-        .join(F.broadcast(table), "word")
+    counts = _word_counts(spark, texts)
+    frequent, n_texts, total = _frequent_words(counts, held_words)
+    ids = {word.encode(): i for i, word in enumerate(frequent, _START + 1)}
+    table = pa.table([pa.array(range(_START, len(ids) + _START + 1)), pa.array([n_texts, *frequent.values()])], names=["word", "n_word"])
+    shared = spark.sparkContext.broadcast(ids)  # at most held_words words
+
+    packed = F.col("second") == 0
+    first = F.when(packed, F.shiftright("first", _ID_BITS)).otherwise(F.col("first"))
+    second = F.when(packed, F.col("first").bitwiseAND(F.lit((1 << _ID_BITS) - 1))).otherwise(F.col("second"))
+    others = F.sum("n").over(Window.partitionBy("first", "second")) - F.col("n")
+    seen = F.col("others") > 0
+    # A seen pair is divided by the count of its first word; otherwise the count of the second word is a factor.
+    looked_up = _pairs(texts, shared).withColumn("others", others).select(
+        "id",
+        "n",
+        F.when(seen, first).otherwise(second).alias("word"),
+        F.when(seen, -F.col("n")).otherwise(F.col("n")).alias("power"),
+        (F.col("n") * F.log(F.when(seen, F.col("others")).otherwise(F.lit(BACKOFF / total)))).alias("log_score"),
     )
-    others = F.col("n_pair") - F.col("n")
-    seen = F.log(others / F.col("n_context"))
-    unseen = F.log(BACKOFF * F.col("n_word") / F.lit(float(total)))
-    sums = scored.groupBy("id").agg(
-        F.sum("n").alias("n_words"), F.sum(F.col("n") * F.when(others > 0, seen).otherwise(unseen)).alias("log_score")
+    rare = F.col("word") < 0
+    # What needs no further look-up has a key of its own for each document, which no hash of a rare word equals.
+    key = F.when(rare, F.col("word")).otherwise(F.xxhash64("id").bitwiseAND(F.lit(~_RARE)))
+    known = F.when(rare, 0.0).otherwise(F.col("power") * F.log("n_word"))
+    sums = (
+        looked_up.join(F.broadcast(spark.createDataFrame(table)), "word", "left")  # held_words + 1 rows
+        .groupBy("id", key.alias("key"))
+        .agg(F.sum("n").alias("n"), F.sum(F.when(rare, F.col("power")).otherwise(0)).alias("power"), F.sum(F.col("log_score") + known).alias("log_score"))
+    )
+    rare_counts = counts.select(F.xxhash64("word").bitwiseOR(F.lit(_RARE)).alias("key"), F.col("n").alias("n_rare"))
+    scored = (
+        sums.join(rare_counts, "key", "left")
+        .groupBy("id")
+        .agg(F.sum("n").alias("n_words"), F.sum(F.col("log_score") + F.col("power") * F.log(F.coalesce("n_rare", F.lit(1)))).alias("log_score"))
     )
     everyone = docs.select(F.col(id_col).alias("id_all")).distinct()
-    return everyone.join(sums, F.col("id_all").eqNullSafe(F.col("id")), "left").select(
+    return everyone.join(scored, F.col("id_all").eqNullSafe(F.col("id")), "left").select(
         F.col("id_all").alias(id_col),
         F.coalesce("n_words", F.lit(0)).alias("n_words"),
         F.coalesce("log_score", F.lit(0.0)).alias("log_score"),

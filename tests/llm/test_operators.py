@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections import Counter
@@ -234,6 +235,31 @@ def test_language_model(spark, docs):
     assert backoff_lm.score_documents(spark, docs).count() == len(TEXTS)
 
 
+def plain_scores(texts):
+    split = [words((t or "").lower()) for t in texts]
+    single = Counter(w for t in split for w in t)
+    pairs = [Counter(zip([None, *t], t)) for t in split]
+    everywhere, n_texts = sum(pairs, Counter()), sum(map(bool, split))
+    scores = []
+    for own in pairs:
+        score = 0.0
+        for (a, b), n in own.items():
+            others = everywhere[a, b] - n
+            score += n * math.log(others / (single[a] if a else n_texts) if others else 0.4 * single[b] / single.total())
+        scores.append(score)
+    return scores
+
+
+def test_language_model_knows_every_word(spark):
+    """Made-up nonsense words stay strange, and rare words keep their own counts."""
+    texts = [*(t for t in TEXTS if t != TEXTS[-1]), "the cat sat", "the cat ran and the cat sat", "zork blif", "zork blif quam", "vrix plom dask"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for held in (3, 200_000):
+        got = by_id(backoff_lm.score_documents(spark, docs, held_words=held))
+        assert [got[i].log_score for i in range(len(texts))] == pytest.approx(plain_scores(texts))
+        assert got[len(texts) - 1].perplexity > 500
+
+
 def test_toxicity_learns_pairs(spark):
     """Made-up words: either alone is harmless, both together are not."""
     rows = []
