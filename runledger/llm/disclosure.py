@@ -1,10 +1,11 @@
-"""Find personal data, and the terms near it that give it away.
+"""Find personal data, and the terms in the same text that give it away.
 
 Four kinds of personal data are found by their form: e-mail addresses, IP addresses, payment card numbers
-and phone numbers. Blanking these is not enough when the words around them name the same person. How much a
-term tells about an entity is measured over the whole corpus: the pointwise mutual information between "the
-term stands near" and "the entity is this one", as a share of the entity's own information. A term that
-reaches the threshold on enough distinct occasions is itself personal data next to that entity.
+and phone numbers. Blanking these is not enough when other words of the text name the same person. How much a
+term tells about an entity is measured over whole texts of the corpus: the pointwise mutual information
+between "the text has the term" and "the text has the entity", as a share of the entity's own information.
+The share is smoothed, so that the fewer texts have both, the closer their bond must be. A term that reaches
+the threshold is itself personal data wherever it stands in a text with that entity.
 
 All of it runs on built-in column functions.
 """
@@ -29,6 +30,9 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?![\p{L}\p{N}])"
 _IP_PARTS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})?(?:\.|$)){4}$"
 
+#: Texts without the term that are added to those where it stands with an entity.
+SMOOTHING = 0.4
+
 SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
@@ -65,41 +69,27 @@ def personal_data(text: Column) -> Column:
     )
 
 
-def _nearby_terms(text: Column, span: Column, reach: int) -> Column:
-    """Whole words within ``reach`` characters before and after a span, with their places in the text."""
-
-    def shifted(part: Column, offset: Column) -> Column:
-        return F.transform(
-            find_all(part, TERM),
-            lambda m: F.struct((m["start"] + offset).alias("start"), (m["end"] + offset).alias("end"), F.lower(m["value"]).alias("term")),
-        )
-
-    first = F.greatest(span["start"] - reach, F.lit(0))
-    before = F.substring(text, first + 1, span["start"] - first)
-    after = F.substring(text, span["end"] + 1, F.lit(reach))
-    whole = F.filter(shifted(before, first), lambda t: (t["start"] > first) | (first == 0))
-    last = span["end"] + reach
-    return F.concat(whole, F.filter(shifted(after, span["end"]), lambda t: t["end"] < last))
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
 
 
-def _telling_terms(spark: SparkSession, docs: DataFrame, near: DataFrame, least_share: float, least_occasions: int) -> DataFrame:
+def _telling_terms(spark: SparkSession, docs: DataFrame, holders: DataFrame, entities: DataFrame, least_share: float) -> DataFrame:
     """``(entity, term)`` where the term gives away at least ``least_share`` of the entity's information.
 
-    Evidence counts once for each distinct surrounding, so copies of a text add nothing. How common a term
-    is comes from all documents.
+    The smoothed share is at most ``trust`` of the number of texts with both, so what cannot reach the
+    threshold is left out before words are joined.
     """
-    occasions = near.select("entity", "surrounding", F.explode("terms.term").alias("term")).distinct()
-    together = occasions.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    together = written(spark, together.where(F.col("n_both") >= least_occasions), "disclosure")
-    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
-    wanted = together.select("term").distinct()
-    common = docs.select(F.explode(words).alias("term")).join(wanted, "term", "left_semi")
-    common = common.groupBy("term").agg(F.count("*").alias("n_term"))
-    entity = near.select("entity", "surrounding").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = docs.count()
-    information = F.log2(F.lit(float(max(total, 2))) / F.col("n_entity"))
-    shared = F.log2(F.col("n_both") * F.lit(float(max(total, 2))) / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    told = together.join(common, "term").join(entity, "entity").where(shared >= least_share * information)
+    trust = lambda n: F.col(n) / (F.col(n) + SMOOTHING)
+    known = entities.groupBy("entity").agg(F.count("*").alias("n_entity")).where(trust("n_entity") >= least_share)
+    words = holders.select("text_key", _words(F.col("text")).alias("words")).dropDuplicates(["text_key"])
+    together = entities.join(known, "entity").join(words, "text_key").select("entity", "n_entity", F.explode("words").alias("term"))
+    together = together.where(F.length("term") >= 3).groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both"))
+    together = written(spark, together.where(trust("n_both") >= least_share), "disclosure")
+    common = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    total = F.lit(float(max(docs.count(), 2)))
+    information = F.log2(total / F.col("n_entity"))
+    shared = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
+    told = together.join(common, "term").where((information > 0) & (trust("n_both") * shared >= least_share * information))
     return told.select("entity", "term")
 
 
@@ -108,33 +98,32 @@ def find_personal_data(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    reach: int = 40,
     least_share: float = 0.8,
-    least_occasions: int = 3,
 ) -> tuple[DataFrame, DataFrame]:
     """Personal data by form for each document, and the terms that give it away.
 
     The first result has ``(id, text_key, spans)`` for every row of ``docs``. The second has ``(id, text_key,
-    terms)`` for documents with telling terms within ``reach`` characters of an entity. ``text_key`` is a
-    hash of the text; with the id it finds a document again, null ids and repeated rows included.
+    terms)`` for documents with terms that tell about one of their entities, with all places of these terms.
+    ``text_key`` is a hash of the text; with the id it finds a document again, null ids and repeated rows
+    included.
 
     Null and empty texts have no spans, and empty tables give empty results.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     keyed = texts.select("id", F.xxhash64("text").alias("text_key"), "text")
     found = keyed.withColumn("spans", personal_data(F.col("text")))
-    spot = found.where(F.size("spans") > 0).select("id", "text_key", "text", F.explode("spans").alias("span"))
-    near = spot.select(
-        "id",
-        "text_key",
-        F.lower("span.value").alias("entity"),
-        _nearby_terms(F.col("text"), F.col("span"), reach).alias("terms"),
-    ).withColumn("surrounding", F.xxhash64("terms.term"))
-    near = written(spark, near, "disclosure")
-    telling = _telling_terms(spark, texts, near, least_share, least_occasions)
-    places = near.select("id", "text_key", "entity", F.explode("terms").alias("t")).withColumn("term", F.col("t.term"))
-    span = F.struct(F.col("t.start").alias("start"), F.lit(KINDS.index("term")).alias("rank"), F.col("t.end").alias("end"), F.col("term").alias("value"))
-    terms = places.join(telling, ["entity", "term"]).groupBy("id", "text_key").agg(F.collect_set(span).alias("terms"))
+    holders = written(spark, found.where(F.size("spans") > 0).dropDuplicates(["id", "text_key"]), "disclosure")
+    entities = holders.select("text_key", F.explode("spans.value").alias("entity"))
+    entities = entities.select("text_key", F.lower("entity").alias("entity")).distinct()
+    telling = _telling_terms(spark, texts, holders, entities, least_share)
+    told = entities.join(telling, "entity").groupBy("text_key").agg(F.collect_set("term").alias("told"))
+
+    def gives_away(m: Column) -> Column:
+        inside = F.exists("spans", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+        return F.array_contains("told", F.lower(m["value"])) & ~inside
+
+    places = _spans(find_all(F.col("text"), TERM, gives_away), "term")
+    terms = holders.join(told, "text_key").select("id", "text_key", places.alias("terms")).where(F.size("terms") > 0)
     return found.select("id", "text_key", "spans"), written(spark, terms, "disclosure")
 
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MATCHES = "array<struct<start:int,end:int,value:string>>"
 
 
-def find_all(text: Column, pattern: str) -> Column:
+def find_all(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
     """All matches from left to right without overlap: start, exclusive end (both in characters) and value.
 
     Spark returns the matches and, by splitting, the gaps between them, but no positions; these follow from
     adding up the lengths. A null text has no matches. The pattern must not match the empty text.
+    With ``wanted``, only matches for which it is true are listed.
     """
     gaps = F.split(text, pattern)
     pieces = F.filter(
@@ -24,7 +27,8 @@ def find_all(text: Column, pattern: str) -> Column:
         start = seen["at"] + F.length(x["g"])
         end = start + F.length(x["m"])
         match = F.struct(start.alias("start"), end.alias("end"), x["m"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(seen["found"], F.array(match)).alias("found"))
+        found = F.concat(seen["found"], F.array(match))
+        return F.struct(end.alias("at"), (F.when(wanted(match), found).otherwise(seen["found"]) if wanted else found).alias("found"))
 
     none = F.array().cast(MATCHES)
     start = F.struct(F.lit(0).alias("at"), none.alias("found"))

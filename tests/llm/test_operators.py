@@ -178,6 +178,18 @@ def test_personal_data(spark):
     assert clean[4].text.startswith("<TERM> <TERM> <TERM> <EMAIL>") and clean[9].text is None and clean[2].text == texts[2]
 
 
+def test_telling_terms_go_from_the_whole_text(spark):
+    """Made-up people: a name in the greeting, its address far below in the signature, in two letters only."""
+    filler = "the weather was fine and we went out to see the town " * 3
+    letters = [f"Dear Zebulon, {filler} number {n}. Zebulon q.17@ex.org" for n in ("one", "two")]
+    others = [f"Dear all, {filler} number {n} {'abcdefghij'[n % 10] * 4}" for n in range(60)]
+    once = f"Hello Quorlina {filler} r.18@ex.org"
+    docs = spark.createDataFrame(list(enumerate([*letters, once, *others])), "doc_id long, text string")
+    clean = by_id(disclosure.remove_personal_data(spark, docs))
+    assert clean[0].text == f"Dear <TERM>, {filler} number one. <TERM> <EMAIL>"
+    assert clean[2].text == once.replace("r.18@ex.org", "<EMAIL>") and clean[5].text == others[2]
+
+
 def test_line_quality(docs):
     got = by_id(line_quality.judge_documents(docs).select("row.doc_id", "*"))
     assert [got[i].n_words for i in range(len(TEXTS))] == [len(words(t)) for t in TEXTS]
