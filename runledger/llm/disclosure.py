@@ -77,7 +77,7 @@ def _telling_terms(spark: SparkSession, docs: DataFrame, holders: DataFrame, ent
     """``(entity, term)`` where the term gives away at least ``least_share`` of the entity's information.
 
     The smoothed share is at most ``trust`` of the number of texts with both, so what cannot reach the
-    threshold is left out before words are joined.
+    threshold is left out before words are joined. All counts are of distinct texts, so copies change nothing.
     """
     trust = lambda n: F.col(n) / (F.col(n) + SMOOTHING)
     known = entities.groupBy("entity").agg(F.count("*").alias("n_entity")).where(trust("n_entity") >= least_share)
@@ -85,8 +85,9 @@ def _telling_terms(spark: SparkSession, docs: DataFrame, holders: DataFrame, ent
     together = entities.join(known, "entity").join(words, "text_key").select("entity", "n_entity", F.explode("words").alias("term"))
     together = together.where(F.length("term") >= 3).groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both"))
     together = written(spark, together.where(trust("n_both") >= least_share), "disclosure")
-    common = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(float(max(docs.count(), 2)))
+    distinct = docs.where(F.col("text").isNotNull()).select("text_key", "text").dropDuplicates(["text_key"])
+    common = distinct.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    total = F.lit(float(max(distinct.select("text_key").count(), 2)))
     information = F.log2(total / F.col("n_entity"))
     shared = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     told = together.join(common, "term").where((information > 0) & (trust("n_both") * shared >= least_share * information))
@@ -115,7 +116,7 @@ def find_personal_data(
     holders = written(spark, found.where(F.size("spans") > 0).dropDuplicates(["id", "text_key"]), "disclosure")
     entities = holders.select("text_key", F.explode("spans.value").alias("entity"))
     entities = entities.select("text_key", F.lower("entity").alias("entity")).distinct()
-    telling = _telling_terms(spark, texts, holders, entities, least_share)
+    telling = _telling_terms(spark, keyed, holders, entities, least_share)
     told = entities.join(telling, "entity").groupBy("text_key").agg(F.collect_set("term").alias("told"))
 
     def gives_away(m: Column) -> Column:

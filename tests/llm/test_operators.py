@@ -190,6 +190,15 @@ def test_telling_terms_go_from_the_whole_text(spark):
     assert clean[2].text == once.replace("r.18@ex.org", "<EMAIL>") and clean[5].text == others[2]
 
 
+def test_copies_do_not_hide_telling_terms(spark):
+    """Made-up letters that name one person; one of them was sent 200 times."""
+    letters = [f"Ask Zebulon {w} q.17@ex.org" for w in ("today", "tomorrow", "later")]
+    others = [f"Ask anyone today or tomorrow or later {'abcdefghij'[n % 10] * (n + 3)}" for n in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*letters, *others, *letters[:1] * 200])), "doc_id long, text string")
+    clean = by_id(disclosure.remove_personal_data(spark, docs))
+    assert [clean[i].text for i in (0, 1, 100)] == ["Ask <TERM> today <EMAIL>", "Ask <TERM> tomorrow <EMAIL>", "Ask <TERM> today <EMAIL>"]
+
+
 def test_line_quality(docs):
     got = by_id(line_quality.judge_documents(docs).select("row.doc_id", "*"))
     assert [got[i].n_words for i in range(len(TEXTS))] == [len(words(t)) for t in TEXTS]
