@@ -3,8 +3,9 @@
 A host with few judged pages says little about its next page. So the share of blocked pages is estimated in
 steps: all pages, then the suffix (``com``), the registered domain and the host, each starting from the
 estimate above it as a beta prior. How much the prior weighs against a host's own pages is estimated from
-how much hosts really differ (empirical Bayes). A page is blocked only if the host's share of blocked pages
-is above the limit with high probability.
+how much hosts really differ (empirical Bayes). A host without judged pages has the estimate of its domain,
+or else of its suffix or of all pages. A page is blocked only if the host's share of blocked pages is above
+the limit with high probability.
 
 All of it runs on built-in column functions.
 """
@@ -62,41 +63,52 @@ def _levels(host: Column, wide_suffixes: list[str]) -> list[Column]:
     return [F.when(numeric, "").otherwise(suffix).alias("suffix"), F.when(numeric, host).otherwise(domain).alias("domain"), host.alias("host")]
 
 
-def _shrunk(counts: DataFrame, level: str, above: DataFrame | None, mean: float) -> DataFrame:
+def _shrunk(counts: DataFrame, level: str, above: DataFrame | None, mean: float, total: int) -> DataFrame:
     """Posterior ``a`` and ``b`` of each group of a level, with the groups above as priors.
 
-    The weight of the prior follows from the spread of the groups around it (method of moments).
+    The weight of the prior follows from the spread of the groups around it (method of moments). A group without
+    outcomes takes ``passed_on`` from the group above, the share there with a prior that weighs one page at
+    least, so that a single page does not speak for a whole domain. Its own weight is what the uncertainty of
+    that share (from ``size`` pages) and the spread of the groups leave.
     """
     keys = LEVELS[: LEVELS.index(level) + 1]
     groups = counts.groupBy(*keys).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
     if above is None:
-        groups = groups.withColumn("prior", F.lit(mean))
+        groups = groups.withColumns({"prior": F.lit(mean), "passed_on": F.lit(mean), "size": F.lit(total + 1.0)})
     else:
-        groups = groups.join(above.select(*keys[:-1], (F.col("a") / (F.col("a") + F.col("b"))).alias("prior")), keys[:-1])
-    noise = F.col("prior") * (1 - F.col("prior"))
-    moments = groups.agg(
-        F.sum((F.col("bad") - F.col("n") * F.col("prior")) ** 2 - F.col("n") * noise), F.sum(F.col("n") * (F.col("n") - 1) * noise)
-    ).first()
+        share = (F.col("a") / (F.col("a") + F.col("b"))).alias("prior")
+        groups = groups.join(above.select(*keys[:-1], share, "passed_on", "size"), keys[:-1])
+    bad, n, prior, passed_on, size = map(F.col, ("bad", "n", "prior", "passed_on", "size"))
+    noise = prior * (1 - prior)
+    moments = groups.agg(F.sum((bad - n * prior) ** 2 - n * noise), F.sum(n * (n - 1) * noise)).first()
     spread = min(max((moments[0] or 0.0) / (moments[1] or 1.0), 0.01), 0.9)
     weight = 1 / spread - 1
+    least = max(weight, 1.0)
+    certain = (1 - spread) * size / (size + 1)
+    new_weight = certain / (1 - certain)
+    judged = n > 0
     return groups.select(
-        *keys, (F.col("bad") + weight * F.col("prior")).alias("a"), (F.col("n") - F.col("bad") + weight * (1 - F.col("prior"))).alias("b")
+        *keys,
+        F.when(judged, bad + weight * prior).otherwise(new_weight * passed_on).alias("a"),
+        F.when(judged, n - bad + weight * (1 - prior)).otherwise(new_weight * (1 - passed_on)).alias("b"),
+        F.when(judged, (bad + least * passed_on) / (n + least)).otherwise(passed_on).alias("passed_on"),
+        F.when(judged, n + least).otherwise(new_weight).alias("size"),
     )
 
 
 def host_reputation(outcomes: DataFrame, wide_suffixes: list[str]) -> DataFrame:
     """``(host, a, b)``: the beta posterior of the share of bad pages of each host in ``outcomes(host, bad)``.
 
-    Outcomes are 0 or 1; rows with a null are left out.
+    Outcomes are 0 or 1, or null for a page that was not judged. Rows with a null host are left out.
     """
-    judged = outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull())
-    hosts = judged.groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
+    hosts = outcomes.where(F.col("host").isNotNull()).groupBy("host")
+    hosts = hosts.agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("n"))
     counts = hosts.select(*_levels(F.col("host"), wide_suffixes), "bad", "n")
     total = counts.agg(F.sum("bad"), F.sum("n")).first()
-    mean = ((total[0] or 0) + 0.5) / ((total[1] or 0) + 1)
+    bad, n = total[0] or 0, total[1] or 0
     level = None
     for name in LEVELS:
-        level = _shrunk(counts, name, level, mean)
+        level = _shrunk(counts, name, level, (bad + 0.5) / (n + 1), n)
     return level.select("host", "a", "b")
 
 
@@ -112,7 +124,7 @@ def judge_urls(
 
     Verdicts of rules are also the judged outcomes that the reputation of hosts is learned from. A page
     without a rule is blocked if the lower bound of its host's posterior share of blocked pages (``certainty``
-    standard deviations below the mean) is above ``most_bad``; a host without judged pages is allowed.
+    standard deviations below the mean) is above ``most_bad``. A page without a host is allowed.
 
     Null URLs and URLs without ``://`` have an empty host and path. Repeated rows are judged one by one, and
     an empty table gives an empty result. ``rules`` is a short list that becomes part of the query.
@@ -120,7 +132,7 @@ def judge_urls(
     url = F.col("row").getField(url_col)
     parsed = pages.select(F.struct("*").alias("row")).select("row", url_host(url).alias("host"), url_path(url).alias("path"))
     ruled = parsed.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    known = ruled.where(F.col("fit").isNotNull()).select("host", (F.col("fit.verdict") == "block").cast("int").alias("bad"))
+    known = ruled.where("host != ''").select("host", (F.col("fit.verdict") == "block").cast("int").alias("bad"))
     size = F.col("a") + F.col("b")
     low = F.col("a") / size - certainty * F.sqrt(F.col("a") * F.col("b") / (size**2 * (size + 1)))
     bad_hosts = host_reputation(known, wide_suffixes).where(low > most_bad).select("host", F.lit("block").alias("reputation"))

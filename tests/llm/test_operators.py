@@ -249,6 +249,18 @@ def test_host_reputation(spark):
     ]
 
 
+def test_new_hosts_have_the_reputation_of_their_domain(spark):
+    rules = [host_reputation.Rule("block", "spam.com", "/ads/"), host_reputation.Rule("allow", "good.com", "/a/")]
+    urls = [f"http://h{i % 9}.{name}/{i}" for i in range(900) for name in ("spam.com/ads", "good.com/a")]
+    new = ["http://new.spam.com/x", "http://new.good.com/x", "http://other.com/x", "http://other.net/x", "no url"]
+    pages = spark.createDataFrame(list(enumerate(new + urls)), "page_id long, url string")
+    got = by_id(host_reputation.judge_urls(pages, rules).select("row.page_id", "*"), "page_id")
+    assert [got[i].verdict for i in range(len(new))] == ["block", "allow", "allow", "allow", "allow"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(new + urls) if "good" not in u], "page_id long, url string")
+    got = by_id(host_reputation.judge_urls(pages, rules).select("row.page_id", "*"), "page_id")
+    assert [got[i].verdict for i in (0, 2, 3, 4)] == ["block", "block", "block", "allow"]
+
+
 def test_language_model(spark, docs):
     texts = ["the cat sat", "the cat ran", "the dog ran", "", None]
     got = by_id(backoff_lm.score_documents(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
