@@ -20,16 +20,48 @@ from runledger.llm.texts import packed_texts, plain_words, record_batch
 #: Short phrases that name a licence or reserve rights, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Notices and their labels.
+_MIT_OPENING = "permission is hereby granted free of charge to any person obtaining a copy of this software"
+_MIT = f"""{_MIT_OPENING} and associated documentation files the software to deal in the software without restriction
+including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of
+the software and to permit persons to whom the software is furnished to do so subject to the following conditions
+the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies
+or substantial portions of the software the software is provided as is without warranty of any kind express or
+implied including but not limited to the warranties of merchantability fitness for a particular purpose and
+noninfringement in no event shall {{12}} be liable for any claim damages or other liability whether in an action of
+contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the
+software"""
+
+_BSD_OPENING = "redistribution and use in source and binary forms with or without modification are permitted"
+_BSD_START = f"""{_BSD_OPENING} provided that the following conditions are met [1] redistributions of source code must
+retain the above copyright notice this list of conditions and the following disclaimer [2] redistributions in binary
+form must reproduce the above copyright notice this list of conditions and the following disclaimer in the
+documentation and or other materials provided with the distribution"""
+_BSD_ADVERTISING = """[3] all advertising materials mentioning features or use of this software must display the
+following acknowledgement this product includes software developed by {16}"""
+_BSD_NAMES = """[3] [4] neither the name of {12} nor the names of {2} contributors may be used to endorse or promote
+products derived from this software without specific prior written permission"""
+_BSD_END = """this software is provided by {12} as is and any express or implied warranties including but not limited to
+the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be
+liable for any direct indirect incidental special exemplary or consequential damages including but not limited to
+procurement of substitute goods or services loss of use data or profits or business interruption however caused and on
+any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any
+way out of the use of this software even if advised of the possibility of such damage"""
+
+#: Notices and their labels. The MIT and BSD licences are recognised by their whole text. Their openings have labels
+#: of their own: without the licence's label beside it, the text goes on differently.
 NOTICES = [
     ("licensed under the apache license [version 2 0]", "apache-2.0"),
     ("[released] under the [terms of the] mit license", "mit"),
-    ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
+    (_MIT_OPENING, "mit-opening"),
+    (_MIT, "mit"),
     ("licensed under [the] [creative commons] cc by nc", "cc-by-nc"),
     ("licensed under [the] [creative commons] cc by sa", "cc-by-sa"),
     ("creative commons attribution [noncommercial] [sharealike] {2} license", "cc-by"),
     ("licensed under the gnu [lesser] general public license [as published by the free software foundation]", "gpl"),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
+    (_BSD_OPENING, "bsd-opening"),
+    (f"{_BSD_START} {_BSD_END}", "bsd-2-clause"),
+    (f"{_BSD_START} {_BSD_NAMES} {_BSD_END}", "bsd-3-clause"),
+    (f"{_BSD_START} {_BSD_ADVERTISING} {_BSD_NAMES} {_BSD_END}", "bsd-4-clause"),
     ("subject to the terms of the mozilla public license", "mpl"),
     ("released into the public domain [by {6}]", "public-domain"),
     ("copyright [c] {8} all rights reserved", "reserved"),
