@@ -11,12 +11,14 @@ from runledger.llm import (
     backoff_lm,
     benchmark_overlap,
     disclosure,
+    filter_audit,
     host_reputation,
     license_templates,
     piece_tokens,
     repeated_spans,
     simhash_groups,
     toxicity,
+    window_packing,
 )
 from runledger.llm import line_quality as line_quality_rules
 from runledger.session import configure
@@ -134,3 +136,18 @@ def repeated_span_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """How familiar each document reads to a word-pair model of all other documents."""
     return backoff_lm.score_documents(spark, _table(spark, base_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five cleaning filters remove in every order: A to D judge the text alone, E drops later copies."""
+    failures = filter_audit.text_failures(_table(spark, base_dir, "documents"))
+    labels = _table(spark, base_dir, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(spark, filter_audit.count_failures(spark, failures, labels, copies_bit=4), "ABCDE")
+
+
+def packed_pieces(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in sequences of 2048 tokens, with a checksum of its ids."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    pieces = window_packing.pack_documents(_table(spark, base_dir, "documents"), vocabulary, window=2048, end_id=1)
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
