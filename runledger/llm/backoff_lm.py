@@ -5,22 +5,26 @@ share of its pair among all pairs with the same first word, or a fixed fraction
 where no other document has the pair. A document's own pairs are not counted for it, otherwise every text
 would look familiar.
 
-Every word counts as itself, however rare. Frequent words have short numbers and counts that each task holds;
-all others go by a 64-bit hash and are looked up in a table of counts by a join. Word pairs are counted where
-the documents' pairs meet, partitioned by the pair.
+Every word and every pair counts as itself, however rare. The counts of frequent words and pairs, which a
+sample of the texts suggests, are held by each task; so what many documents share never meets in one task.
+All other pairs of the documents are joined to a table of pair counts, and rare words, by a 64-bit hash, to a
+table of word counts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runledger.llm.texts import byte_values, record_batch, spaced_words, written
 
@@ -33,11 +37,43 @@ _RARE = -(1 << 63)
 _TEXTS, _WORDS = "", "\n"
 
 
-def _word_counts(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """``(word, n)`` of all words that stand in the corpus more than once, and the two totals."""
-    schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
+@dataclass(frozen=True)
+class _Held:
+    """What each task knows: the numbers of frequent words, and frequent pairs in ascending order."""
+
+    ids: dict[bytes, int]
+    pairs: np.ndarray
+    pair_counts: np.ndarray | None = None
+    word_counts: np.ndarray | None = None
+    total: int = 1
+
+    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of some packed pairs are held, and where."""
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return self.pairs[at] == keys, at
+
+
+def _frequent(spark: SparkSession, texts: DataFrame, held_words: int, held_pairs: int, sample_texts: int) -> _Held:
+    """The words and pairs that a sample of the texts holds most often. The choice changes speed, not scores."""
+    share = sample_texts / max(texts.count(), 1)
+    sample = written(spark, texts.sample(share, seed=1) if share < 1 else texts, "sample")
+    top = _counts(sample, None).where(~F.col("word").isin(_TEXTS, _WORDS)).orderBy(F.desc("n"), "word").limit(held_words)
+    words = top.select("word").toArrow()["word"].to_pylist()
+    ids = {word.encode(): i for i, word in enumerate(words, _START + 1)}
+    # A pair that stands first in the order of keys is always there, so that the list is never empty.
+    shared = spark.sparkContext.broadcast(_Held(ids, np.zeros(1, np.int64)))
+    pairs = _pairs(sample, shared).where("second = 0").groupBy("first").agg(F.count("*").alias("n")).where("n > 1")
+    keys = pairs.orderBy(F.desc("n"), "first").limit(held_pairs).select("first").toArrow()["first"].to_numpy()
+    shared.destroy()
+    return _Held(ids, np.sort(np.r_[0, keys]))
+
+
+def _counts(texts: DataFrame, held: Broadcast | None) -> DataFrame:
+    """``(word, pair, n)``: the counts of all words, of the held pairs by their place, and the two totals."""
+    schema = pa.schema([("word", pa.string()), ("pair", pa.int32()), ("n", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(len(held.value.pairs) if held else 0, np.int64)
         for batch in batches:
             found: Counter[bytes] = Counter()
             for text in byte_values(batch.column("text")):
@@ -45,17 +81,30 @@ def _word_counts(spark: SparkSession, texts: DataFrame) -> DataFrame:
                 found.update(words)
                 found[_WORDS.encode()] += len(words)
                 found[_TEXTS.encode()] += bool(words)
-            yield record_batch(schema, [[w.decode() for w in found], list(found.values())])
-
-    counts = texts.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return written(spark, counts.where("n > 1"), "word-counts")
-
-
-def _frequent_words(counts: DataFrame, held_words: int) -> tuple[dict[str, int], int, int]:
-    """The most frequent words with their counts, the number of texts with words, and of all words."""
-    top = counts.orderBy(F.desc(F.col("word").isin(_TEXTS, _WORDS)), F.desc("n"), "word")
-    words = {r["word"]: r["n"] for r in top.limit(held_words + 2).toArrow().to_pylist()}
-    return words, words.pop(_TEXTS, 1), words.pop(_WORDS, 1)
+                if held and words:
+                    second = np.fromiter(map(held.value.ids.get, words, repeat(0)), np.int64, len(words))
+                    first = np.r_[_START, second[:-1]]
+                    is_held, at = held.value.places((first << _ID_BITS | second)[(first > 0) & (second > 0)])
+                    np.add.at(pairs, at[is_held], 1)
+            yield record_batch(schema, [[w.decode() for w in found], pa.nulls(len(found), pa.int32()), list(found.values())])
+        at = np.flatnonzero(pairs)
+        yield record_batch(schema, [pa.nulls(len(at), pa.string()), at, pairs[at]])
+
+    counted = texts.select("text").mapInArrow(run, "word string, pair int, n long")
+    return counted.groupBy("word", "pair").agg(F.sum("n").alias("n"))
+
+
+def _with_counts(spark: SparkSession, counts: DataFrame, held: _Held) -> tuple[_Held, int]:
+    """The held words and pairs with their counts over all texts, and the number of texts with words."""
+    pairs = counts.where("pair IS NOT NULL").select("pair", "n").toArrow()  # at most one row for each held pair
+    pair_counts = np.zeros(len(held.pairs), np.int64)
+    pair_counts[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
+    words = spark.createDataFrame(pa.table({"word": [*(w.decode() for w in held.ids), _TEXTS, _WORDS]}))
+    found = counts.join(F.broadcast(words), "word").select("word", "n").toArrow()
+    known = dict(zip(found["word"].to_pylist(), found["n"].to_pylist()))
+    n_texts, total = known.get(_TEXTS, 1), known.get(_WORDS, 1)
+    word_counts = np.array([1, n_texts, *(known.get(w.decode(), 1) for w in held.ids)], np.int64)
+    return replace(held, pair_counts=pair_counts, word_counts=word_counts, total=total), n_texts
 
 
 def _word_keys(text: bytes | None, ids: dict[bytes, int]) -> np.ndarray:
@@ -75,35 +124,66 @@ def _counted_rows(*columns: np.ndarray) -> list[np.ndarray]:
     return [*(c[starts] for c in ordered), np.diff(np.r_[starts, len(order)])]
 
 
-def _pairs(texts: DataFrame, ids: Broadcast) -> DataFrame:
-    """``(id, first, second, n)``: how often each pair of neighbouring words stands in a document.
+def _pairs(texts: DataFrame, held: Broadcast) -> DataFrame:
+    """``(id, first, second, n, score)``: how often each pair of neighbouring words stands in a document.
 
     Two frequent words are packed into ``first``, and ``second`` is 0; this halves what the shuffle writes.
+    Pairs whose counts the task holds are scored there: one row for each document has their number and the
+    sum of their logarithms, with a ``first`` of its own and 1 as ``second``, which no pair has.
     """
-    schema = pa.schema([("first", pa.int64()), ("second", pa.int64()), ("n", pa.int32())])
+    schema = pa.schema([("first", pa.int64()), ("second", pa.int64()), ("n", pa.int32()), ("score", pa.float64())])
+
+    def scored(key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs are held, and the scores of these."""
+        known = held.value
+        is_held, at = known.places(key)
+        if known.pair_counts is None:
+            return np.zeros(len(key), bool), np.zeros(0)
+        key, n, others = key[is_held], n[is_held], known.pair_counts[at[is_held]] - n[is_held]
+        first, second = (known.word_counts[k] for k in (key >> _ID_BITS, key & ((1 << _ID_BITS) - 1)))
+        backed_off = np.log(BACKOFF / known.total * second)
+        return is_held, n * np.where(others > 0, np.log(np.maximum(others, 1) / first), backed_off)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unique = TaskContext.get().partitionId() << 33
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                found = [_word_keys(text, ids.value) for text in byte_values(batch.column("text"))]
+                found = [_word_keys(text, held.value.ids) for text in byte_values(batch.column("text"))]
                 row = np.repeat(np.arange(len(found)), [len(f) for f in found])
                 second = np.concatenate(found)
                 first = np.concatenate([np.r_[_START, f[:-1]] if len(f) else f for f in found])
                 rare = (first | second) < 0
                 keys, n = np.unique((row << 2 * _ID_BITS | first << _ID_BITS | second)[~rare], return_counts=True)
                 rare_second, rare_first, rare_row, rare_n = _counted_rows(second[rare], first[rare], row[rare])
-                packed = keys & ((1 << 2 * _ID_BITS) - 1)
-                columns = [np.r_[packed, rare_first], np.r_[np.zeros_like(packed), rare_second], np.r_[n, rare_n]]
+                packed, packed_row = keys & ((1 << 2 * _ID_BITS) - 1), keys >> 2 * _ID_BITS
+                is_held, log_scores = scored(packed, n)
+                held_row, left = packed_row[is_held], ~is_held
+                docs = np.unique(held_row)
+                held_n, held_score = (np.bincount(held_row, x, len(found))[docs] for x in (n[is_held], log_scores))
+                columns = [
+                    np.r_[packed[left], rare_first, unique + np.arange(len(docs))],
+                    np.r_[np.zeros(left.sum(), np.int64), rare_second, np.ones(len(docs), np.int64)],
+                    np.r_[n[left], rare_n, held_n.astype(np.int64)],
+                    pa.concat_arrays([pa.nulls(left.sum() + len(rare_n), pa.float64()), pa.array(held_score)]),
+                ]
+                unique += len(docs)
                 new = record_batch(schema, columns)
-                who = batch.column("id").take(pa.array(np.r_[keys >> 2 * _ID_BITS, rare_row]))
+                who = batch.column("id").take(pa.array(np.r_[packed_row[left], rare_row, docs]))
                 yield pa.RecordBatch.from_arrays([who, *new.columns], names=["id", *schema.names])
 
-    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, first long, second long, n int")
+    fields = [T.StructField("first", T.LongType()), T.StructField("second", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("score", T.DoubleType())]
+    return texts.mapInArrow(run, T.StructType([texts.schema["id"], *fields]))
 
 
 def score_documents(
-    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_words: int = 200_000
+    spark: SparkSession,
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    held_words: int = 200_000,
+    held_pairs: int = 500_000,
+    sample_texts: int = 10_000,
 ) -> DataFrame:
     """``(id_col, n_words, log_score, perplexity)``: one row for each id.
 
@@ -112,35 +192,43 @@ def score_documents(
 
     Null and empty texts have no words: their ``n_words`` and ``log_score`` are 0 and their ``perplexity``
     is null. Rows with the same id count as one document, rows with a null id too. An empty table gives an
-    empty result. Each task holds the ``held_words`` most frequent words, at most 16 million; the result does
-    not depend on it.
+    empty result. Each task holds up to ``held_words`` words (at most 16 million) and ``held_pairs`` pairs
+    that are the most frequent in about ``sample_texts`` texts; the result does not depend on them.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counts = _word_counts(spark, texts)
-    frequent, n_texts, total = _frequent_words(counts, held_words)
-    ids = {word.encode(): i for i, word in enumerate(frequent, _START + 1)}
-    table = pa.table([pa.array(range(_START, len(ids) + _START + 1)), pa.array([n_texts, *frequent.values()])], names=["word", "n_word"])
-    shared = spark.sparkContext.broadcast(ids)  # at most held_words words
-
-    packed = F.col("second") == 0
+    held = _frequent(spark, texts, held_words, held_pairs, sample_texts)
+    chosen = spark.sparkContext.broadcast(held)
+    counts = written(spark, _counts(texts, chosen).where("n > 1 OR pair IS NOT NULL"), "word-counts")
+    chosen.destroy()
+    held, n_texts = _with_counts(spark, counts, held)
+    counts = counts.where("word IS NOT NULL")
+    table = pa.table([pa.array(range(len(held.word_counts))), pa.array(held.word_counts)], names=["word", "n_word"])
+    shared = spark.sparkContext.broadcast(held)  # bounded by held_words and held_pairs
+
+    # Both sides of the join use the same columns of the documents' pairs, so that Spark shuffles them once.
+    pairs = _pairs(texts, shared).repartition("first", "second")
+    who = F.xxhash64("id")
+    pair_counts = pairs.groupBy("first", "second").agg(
+        F.sum("n").alias("n_all"), (F.min(who) != F.max(who)).alias("seen"), F.max("score").isNotNull().alias("done")
+    )
+    packed, done, seen = F.col("second") == 0, F.col("done"), F.col("seen")
     first = F.when(packed, F.shiftright("first", _ID_BITS)).otherwise(F.col("first"))
     second = F.when(packed, F.col("first").bitwiseAND(F.lit((1 << _ID_BITS) - 1))).otherwise(F.col("second"))
-    others = F.sum("n").over(Window.partitionBy("first", "second")) - F.col("n")
-    seen = F.col("others") > 0
+    others = F.col("n_all") - F.col("n")
     # A seen pair is divided by the count of its first word; otherwise the count of the second word is a factor.
-    looked_up = _pairs(texts, shared).withColumn("others", others).select(
+    looked_up = pairs.join(pair_counts, ["first", "second"]).select(
         "id",
         "n",
-        F.when(seen, first).otherwise(second).alias("word"),
-        F.when(seen, -F.col("n")).otherwise(F.col("n")).alias("power"),
-        (F.col("n") * F.log(F.when(seen, F.col("others")).otherwise(F.lit(BACKOFF / total)))).alias("log_score"),
+        F.when(done, 0).when(seen, first).otherwise(second).alias("word"),
+        F.when(done, 0).when(seen, -F.col("n")).otherwise(F.col("n")).alias("power"),
+        F.when(done, F.col("score")).otherwise(F.col("n") * F.log(F.when(seen, others).otherwise(F.lit(BACKOFF / held.total)))).alias("log_score"),
     )
     rare = F.col("word") < 0
     # What needs no further look-up has a key of its own for each document, which no hash of a rare word equals.
     key = F.when(rare, F.col("word")).otherwise(F.xxhash64("id").bitwiseAND(F.lit(~_RARE)))
     known = F.when(rare, 0.0).otherwise(F.col("power") * F.log("n_word"))
     sums = (
-        looked_up.join(F.broadcast(spark.createDataFrame(table)), "word", "left")  # held_words + 1 rows
+        looked_up.join(F.broadcast(spark.createDataFrame(table)), "word", "left")  # held_words + 2 rows
         .groupBy("id", key.alias("key"))
         .agg(F.sum("n").alias("n"), F.sum(F.when(rare, F.col("power")).otherwise(0)).alias("power"), F.sum(F.col("log_score") + known).alias("log_score"))
     )
