@@ -165,7 +165,7 @@ def _pairs(texts: DataFrame, held: Broadcast) -> DataFrame:
                     np.r_[packed[left], rare_first, unique + np.arange(len(docs))],
                     np.r_[np.zeros(left.sum(), np.int64), rare_second, np.ones(len(docs), np.int64)],
                     np.r_[n[left], rare_n, held_n.astype(np.int64)],
-                    pa.concat_arrays([pa.nulls(left.sum() + len(rare_n), pa.float64()), pa.array(held_score)]),
+                    pa.concat_arrays([pa.nulls(left.sum() + len(rare_n), pa.float64()), pa.array(held_score, pa.float64())]),
                 ]
                 unique += len(docs)
                 new = record_batch(schema, columns)
