@@ -76,16 +76,20 @@ def _counts(texts: DataFrame, held: Broadcast | None) -> DataFrame:
         pairs = np.zeros(len(held.value.pairs) if held else 0, np.int64)
         for batch in batches:
             found: Counter[bytes] = Counter()
+            numbers: list[int] = []
             for text in byte_values(batch.column("text")):
                 words = spaced_words(text)
                 found.update(words)
                 found[_WORDS.encode()] += len(words)
                 found[_TEXTS.encode()] += bool(words)
                 if held and words:
-                    second = np.fromiter(map(held.value.ids.get, words, repeat(0)), np.int64, len(words))
-                    first = np.r_[_START, second[:-1]]
-                    is_held, at = held.value.places((first << _ID_BITS | second)[(first > 0) & (second > 0)])
-                    np.add.at(pairs, at[is_held], 1)
+                    numbers.append(_START)
+                    numbers += map(held.value.ids.get, words, repeat(0))
+            if numbers:
+                word = np.array(numbers, np.int64)
+                both = (word[:-1] > 0) & (word[1:] > _START)  # not across the start of a text
+                is_held, at = held.value.places((word[:-1] << _ID_BITS | word[1:])[both])
+                pairs += np.bincount(at[is_held], minlength=len(pairs))
             yield record_batch(schema, [[w.decode() for w in found], pa.nulls(len(found), pa.int32()), list(found.values())])
         at = np.flatnonzero(pairs)
         yield record_batch(schema, [pa.nulls(len(at), pa.string()), at, pairs[at]])

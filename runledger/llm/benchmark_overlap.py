@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runledger.llm.texts import packed_texts, plain_words, record_batch, with_texts
 
@@ -158,7 +159,7 @@ def find_overlaps(
         F.array().cast("array<long>").alias("ranges"),
         F.array().cast("array<string>").alias("items"),
     )
-    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in result.schema)
+    types = result.schema
     for automaton in automata(benchmark, item_col, item_text_col, window):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)  # bounded by max_words
 
@@ -211,7 +212,7 @@ def remove_overlaps(
     """
     found = find_overlaps(docs, benchmark, text_col, window=max_words + 1, **options)
     kept = found.where(covered_words() <= max_coverage * F.col("n_words"))
-    row_type = found.schema["row"].dataType.simpleString()
+    row_only = T.StructType([found.schema["row"]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +220,7 @@ def remove_overlaps(
             texts = [_cut(t, r) for t, r in zip(packed_texts(batch, text_col), ranges)]
             yield pa.RecordBatch.from_arrays([with_texts(row, text_col, texts)], names=["row"])
 
-    return kept.select("row", "ranges").mapInArrow(run, f"row {row_type}").select("row.*")
+    return kept.select("row", "ranges").mapInArrow(run, row_only).select("row.*")
 
 
 def _cut(raw: bytes | None, ranges: list[int]) -> str | None:

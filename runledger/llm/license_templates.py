@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.texts import packed_texts, plain_words, record_batch
+from runledger.llm.texts import packed_texts, plain_words, record_batch, row_and
 
 #: Short phrases that name a licence or reserve rights, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -182,4 +182,4 @@ def scan_licenses(
             yield pa.RecordBatch.from_arrays([batch.column("row"), *new.columns], names=["row", *schema.names])
 
     types = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
-    return packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, {types}")
+    return packed.mapInArrow(run, row_and(packed, types))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from runledger.llm.texts import packed_texts, record_batch
+from runledger.llm.texts import packed_texts, record_batch, row_and
 
 _SPACE = "▁"
 _MAX_KEPT = 400_000
@@ -132,6 +132,11 @@ class PieceEncoder:
             out += known.get(word) or _kept(known, word, lambda w: self._word_ids(_SPACE + w))
         return out
 
+    def forget(self) -> None:
+        """Drop what was remembered of earlier texts."""
+        for known in (self.pairs, self.kept_words, self.kept_parts):
+            known.clear()
+
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
 
@@ -154,11 +159,12 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", forget: bool = False) -> DataFrame:
     """All rows of ``docs`` as the struct ``row``, with the ``ids`` of the text and the text ``decoded`` from them.
 
     Null and empty texts have no ids and decode to the empty text. Repeated rows are encoded one by one, and
-    an empty table gives an empty result.
+    an empty table gives an empty result. Python workers remember the ids of words from task to task; with
+    ``forget`` they drop them after each task, which leaves more memory to other steps of the same job.
     """
     packed = docs.select(F.struct("*").alias("row"))
     schema = pa.schema([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
@@ -171,5 +177,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
                 ids = [encoder.encode((t or b"").decode()) for t in packed_texts(part, text_col)]
                 new = record_batch(schema, [ids, [encoder.decode(x) for x in ids]])
                 yield pa.RecordBatch.from_arrays([part.column("row"), *new.columns], names=["row", *schema.names])
+        if forget:
+            encoder.forget()
 
-    return packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, ids array<int>, decoded string")
+    return packed.mapInArrow(run, row_and(packed, "ids array<int>, decoded string"))

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from runledger.session import ensure_scratch, new_scratch_dir
 
@@ -45,6 +46,11 @@ def record_batch(schema: pa.Schema, columns: Iterable) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, schema)], schema=schema)
 
 
+def row_and(packed: DataFrame, more: str) -> T.StructType:
+    """The schema of the packed rows with further columns, whatever the names inside ``row``."""
+    return T.StructType([packed.schema["row"], *T.StructType.fromDDL(more).fields])
+
+
 def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write a result that several steps read to the shared scratch folder and read it back.
 

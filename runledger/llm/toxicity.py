@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.texts import byte_values, packed_texts, plain_words, record_batch
+from runledger.llm.texts import byte_values, packed_texts, plain_words, record_batch, row_and
 
 SLOT_BITS = 20
 STEM_BYTES = 5
@@ -139,4 +139,4 @@ def score(docs: DataFrame, model: FactorizationMachine, text_col: str = "text")
             scores = pa.array([shared.value.score(term_slots(t)) for t in packed_texts(batch, text_col)], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("row"), scores], names=["row", "score"])
 
-    return packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, score double")
+    return packed.mapInArrow(run, row_and(packed, "score double"))
