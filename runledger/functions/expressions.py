@@ -49,6 +49,10 @@ def strip_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _OUTER_SPACE, "")
 
 
+#: Keeps the JSON reader from accepting {'a':1} and {"a":NaN}, which other readers refuse.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_one_json_object(c: Column | str, options: dict[str, str] | None = None) -> Column:
     """True if the text is one complete JSON object and nothing else; its fields may be of any kind.
 
@@ -58,7 +62,7 @@ def is_one_json_object(c: Column | str, options: dict[str, str] | None = None) -
     """
     text = strip_space(c)
     mark = F.xxhash64(text).cast("string")
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", options or {})
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", _STRICT | (options or {}))
     whole = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == mark)
     return F.coalesce(text.startswith("{") & text.endswith("}") & whole, F.lit(False))
 

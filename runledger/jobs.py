@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.operators import audits, lifecycle
-from runledger.plans import analytics, monitoring, workloads
+from runledger.plans import analytics, eventlog_reports, monitoring, workloads
 from runledger.sources import driver_log, eventlog, landing
 from runledger.schemas import APPLICATION_TABLE, JOB_TABLE, STAGE_TABLE
 from runledger.session import configure
@@ -289,3 +289,22 @@ def executor_time_by_day_and_name(spark: SparkSession, base_dir: str) -> DataFra
 
 def driver_log_problem_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return driver_log.driver_log_problem_patterns(_table(spark, base_dir, "driver_log_lines"))
+
+
+# Event-log reports ---------------------------------------------------------
+
+
+def eventlog_task_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eventlog_reports.task_skew(_table(spark, base_dir, "eventlog_lines"))
+
+
+def eventlog_tuning_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eventlog_reports.tuning_report(_table(spark, base_dir, "eventlog_lines"))
+
+
+def config_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eventlog_reports.config_changes(_table(spark, base_dir, "eventlog_lines"))
+
+
+def sql_execution_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eventlog_reports.sql_execution_costs(_table(spark, base_dir, "eventlog_lines"))

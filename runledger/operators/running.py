@@ -61,3 +61,34 @@ def previous_values(
     joined = rows.join(carried, [group, "_bucket"]).withColumn("_both", both)
     recent = F.slice("_both", F.greatest(F.size("_both") - k + 1, F.lit(1)), F.lit(k))
     return joined.withColumn(out, recent).drop("_bucket", "_carried", "_both")
+
+
+def exact_medians(rows: DataFrame, keys: list[str], value: str, width: int = 4096) -> DataFrame:
+    """``(*keys, n, median)``: the number of rows of each group and the exact median of a whole-number column.
+
+    The median of an even number of rows is the mean of the two in the middle. No group is buffered: equal
+    values are counted first, then values are grouped by ranges of ``width``. Running counts over the ranges
+    show which ones hold the middle, and only their values are ranked. Keys may be null; the value must not.
+    """
+    counted = rows.groupBy(*keys, F.col(value).cast("bigint").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counted = counted.withColumn("_range", F.floor(F.col("_v") / F.lit(width)))
+    up_to = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = counted.groupBy(*keys, "_range").agg(F.sum("_c").alias("_c"))
+    ranges = ranges.withColumn("_up_to", F.sum("_c").over(up_to)).withColumn("n", F.sum("_c").over(Window.partitionBy(*keys)))
+
+    def holds_middle(last: Column) -> Column:
+        """Whether ranks ``last - _c + 1`` to ``last`` include one of the two middle ranks."""
+        first = last - F.col("_c")
+        lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+        return ((first < lower) & (lower <= last)) | ((first < upper) & (upper <= last))
+
+    middle = ranges.where(holds_middle(F.col("_up_to"))).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("_range").alias("_r"), (F.col("_up_to") - F.col("_c")).alias("_before"), "n"
+    )
+    same = F.col("_range") == F.col("_r")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    within = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.join(middle, same).withColumn("_up_to", F.col("_before") + F.sum("_c").over(within))
+    found = ranked.where(holds_middle(F.col("_up_to"))).groupBy(*keys, "n")
+    return found.agg(((F.min("_v") + F.max("_v")) / F.lit(2.0)).alias("median"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions import app_name_key, zero_if_null
 from runledger.operators.merge import complete_keys, first_per_key
-from runledger.operators.running import previous_values, running_sum
+from runledger.operators.running import exact_medians, previous_values, running_sum
 from runledger.plans.monitoring import DEFAULT_WINDOW, created_within
 from runledger.schemas import APPLICATION_METRICS, column_names
 
@@ -359,15 +359,12 @@ def run_duration_regression(apps: DataFrame, history: int = 5, min_history: int
 def stage_runtime_anomalies(stages: DataFrame, min_rows: int = 10, threshold: float = 5.0) -> DataFrame:
     """Stage attempts whose run time is far from their name's median, by median absolute deviation."""
     rows = stages.dropDuplicates().filter(complete_keys(stages, ["stage_name", "executor_run_time"]))
-    med = (
-        rows.groupBy("stage_name")
-        .agg(F.count(F.lit(1)).alias("_n"), F.percentile("executor_run_time", 0.5).alias("median_run_time"))
-        .filter(F.col("_n") >= min_rows)
-    )
-    with_med = rows.join(med, "stage_name", "inner")
-    mad = with_med.groupBy("stage_name").agg(
-        F.percentile(F.abs(F.col("executor_run_time") - F.col("median_run_time")), 0.5).alias("_mad")
-    )
+    med = exact_medians(rows, ["stage_name"], "executor_run_time").filter(F.col("n") >= min_rows)
+    with_med = rows.join(med.drop("n").withColumnRenamed("median", "median_run_time"), "stage_name", "inner")
+    # Medians end in .0 or .5, so doubled distances are whole numbers.
+    distance = F.abs(F.col("executor_run_time") - F.col("median_run_time")) * 2
+    mad = exact_medians(with_med.select("stage_name", distance.alias("distance")), ["stage_name"], "distance")
+    mad = mad.select("stage_name", (F.col("median") / 2).alias("_mad"))
     scored = with_med.join(mad, "stage_name", "inner").filter(F.col("_mad") > 0)
     z = (F.col("executor_run_time") - F.col("median_run_time")) / (F.lit(1.4826) * F.col("_mad"))
     return (

@@ -175,17 +175,20 @@ def as_lifecycle_events(events: DataFrame) -> DataFrame:
     )
 
 
-def eventlog_inventory(lines: DataFrame) -> DataFrame:
-    """One row per application log: files, lines, bad lines, in progress, has end, last event time."""
+def eventlog_inventory(lines: DataFrame, first_event: bool = False) -> DataFrame:
+    """One row per application log: files, lines, bad lines, in progress, has end, last event time.
+
+    With ``first_event``, the time of the earliest event is added as ``first_event_ms``.
+    """
     e = F.col("_e")
     info = e.getField("Stage Info")
-    times = F.greatest(
+    times = [
         _long(e.getField("Timestamp")),
         _long(e.getField("Submission Time")),
         _long(e.getField("Completion Time")),
         _long(info.getField("Submission Time")),
         _long(info.getField("Completion Time")),
-    )
+    ]
     valid = F.col("_valid")
     return (
         parse_event_lines(lines)
@@ -198,7 +201,8 @@ def eventlog_inventory(lines: DataFrame) -> DataFrame:
             F.coalesce(
                 F.max(valid & (e.getField("Event") == "SparkListenerApplicationEnd")), F.lit(False)
             ).alias("has_end"),
-            F.max(F.when(valid, times)).alias("last_event_ms"),
+            F.max(F.when(valid, F.greatest(*times))).alias("last_event_ms"),
+            *([F.min(F.when(valid, F.least(*times))).alias("first_event_ms")] if first_event else []),
         )
     )
 

@@ -3,7 +3,8 @@
 A micro-batch replayed after a failure writes its output again into a new
 ``batch_id=<n>/attempt=<t>`` folder; readers keep, for every batch id, only
 the latest attempt that holds data.  Nothing already written is removed, and a
-replayed batch is still counted once.
+replayed batch is still counted once. Only a caller that wrote a folder itself
+may ask to remove it.
 """
 
 from __future__ import annotations
@@ -16,9 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to a fresh attempt folder."""
-    df.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={time.time_ns()}")
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one micro-batch's rows to a fresh attempt folder and return its path."""
+    path = f"{root}/batch_id={batch_id}/attempt={time.time_ns()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def remove_folder(spark: SparkSession, written: str | None) -> None:
+    """Remove a folder that ``write_batch`` returned to the caller in this run."""
+    if written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(written)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

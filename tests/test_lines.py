@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from runledger.functions import is_one_json_object, parse_epoch_or_iso
@@ -144,3 +145,9 @@ def test_times_never_stop_a_load(spark):
     }
     frame = spark.createDataFrame([(k,) for k in cases], "t string").select("t", parse_epoch_or_iso("t").alias("at"))
     assert {r.t: r.at for r in frame.collect()} == cases
+
+
+@pytest.mark.parametrize("text,valid", [('{"a":1}', True), ("{'a':1}", False), ('{"a":NaN}', False), ('{"a":[Infinity]}', False), ('{"a":"NaN \'x\'"}', True)])
+def test_only_text_that_every_json_reader_accepts_is_valid(spark, text, valid):
+    df = spark.createDataFrame([(text,)], "line string")
+    assert df.select(is_one_json_object("line")).first()[0] is valid
