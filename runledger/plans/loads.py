@@ -39,22 +39,21 @@ LOAD_COLUMNS = ["table_name", "rows_read", "rows_inserted"]
 
 
 def insert_records(
-    store: MetricStore, table: str, records: DataFrame, order: list[Column] | None = None
+    store: MetricStore, table: str, records: DataFrame, order: list[Column] | None = None, decisions: str | None = None
 ) -> tuple[int, int]:
     """Insert the unseen records into ``table``; return (records read, rows inserted).
 
-    The rows to insert are fixed first (checkpointed), then counted and
-    appended, so a retried append writes exactly the same rows.
+    The rows to insert are fixed first, then appended and counted, so a
+    retried append writes exactly the same rows. With a folder ``decisions``
+    they outlive this process: repeating the insert gives the same counts.
     """
     records = records.persist()
     try:
         rows_read = records.count()
-        chosen = unseen_records(store.read(table), records, table, order).checkpoint(eager=True)
+        chosen = unseen_records(store.read(table), records, table, order)
+        inserted = store.insert(table, chosen, decisions and f"{decisions}/{table}").count()
     finally:
         records.unpersist()
-    inserted = chosen.count()
-    if inserted:
-        store.append(table, chosen)
     return rows_read, inserted
 
 
@@ -94,13 +93,13 @@ def _driver_log_order() -> list[Column]:
     return earliest_created_order(["log_path", "line_no"])
 
 
-def load_driver_logs(store: MetricStore, lines: DataFrame) -> DataFrame:
-    """Insert the application, job and stage records of tagged driver-log lines."""
+def load_driver_logs(store: MetricStore, lines: DataFrame, decisions: str | None = None) -> DataFrame:
+    """Insert the application, job and stage records of tagged driver-log lines (``decisions``: see ``insert_records``)."""
     store.quarantine("driver_log", driver_log.metric_log_rejects(lines), ["log_path", "line_no"])
     rows = []
     for table in METRIC_TABLES:
         records = driver_log.metric_log_records(lines, table)
-        read, inserted = insert_records(store, table, records, _driver_log_order())
+        read, inserted = insert_records(store, table, records, _driver_log_order(), decisions)
         rows.append((table, read, inserted))
     return _report(store, rows)
 
@@ -133,13 +132,14 @@ def batch_number(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"batch-(\d+)", 1).try_cast("bigint")
 
 
-def load_landing_files_in_order(store: MetricStore, lines: DataFrame) -> DataFrame:
+def load_landing_files_in_order(store: MetricStore, lines: DataFrame, decisions: str | None = None) -> DataFrame:
     """Load landing lines file by file in batch order; report rows per file.
 
     A record is inserted when its key is complete, not stored, and not carried
     by a record of an earlier file or, in the same file, by one with an
     earlier ``created_at`` (then a lower line number).  The result does not
-    depend on how files are grouped into calls.
+    depend on how files are grouped into calls.  ``decisions``: see
+    ``insert_records``.
     """
     rejects = landing.landing_rejects(lines)
     store.quarantine("landing", rejects, ["file_name", "line_no"])
@@ -151,8 +151,8 @@ def load_landing_files_in_order(store: MetricStore, lines: DataFrame) -> DataFra
     for table in METRIC_TABLES:
         records = landing.normalize_records(lines, table)
         stats.append(records.groupBy("file_name").agg(F.count(F.lit(1)).alias(f"_read_{table}")))
-        chosen = unseen_records(store.read(table), records, table, order, carry=["file_name"]).checkpoint(eager=True)
-        store.append(table, chosen)
+        chosen = unseen_records(store.read(table), records, table, order, carry=["file_name"])
+        chosen = store.insert(table, chosen, decisions and f"{decisions}/{table}")
         stats.append(chosen.groupBy("file_name").agg(F.count(F.lit(1)).alias(f"_ins_{table}")))
     report = per_file
     for s in stats:

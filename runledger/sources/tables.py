@@ -9,6 +9,7 @@ so readers see either the old or the new table and never a half-written one.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +115,33 @@ class MetricStore:
         ordered.hint("rebalance").write.insertInto(self.qualified(table))
         self.spark.catalog.refreshTable(self.qualified(table))
 
+    def insert(self, table: str, chosen: DataFrame, decision: str | None = None) -> DataFrame:
+        """Append rows that are not stored yet, and return them.
+
+        ``decision`` is a folder of its own for this insert. The rows are written there before the append. If
+        the insert is repeated after a stop, they are the ones first chosen, also where the append had been
+        done by then; only what is still missing is appended.
+        """
+        if decision is None:
+            rows, missing = (chosen.checkpoint(eager=True),) * 2
+        elif earlier := self._complete_folders(f"{decision}/attempt=*"):
+            rows = self.spark.read.schema(chosen.schema).parquet(earlier[0])
+            keys = TABLE_KEYS[table]
+            missing = rows.join(self.read(table).select(*keys), keys, "left_anti").checkpoint(eager=True)
+        else:
+            path = f"{decision}/attempt={time.time_ns()}"
+            chosen.write.parquet(path)
+            rows = missing = self.spark.read.schema(chosen.schema).parquet(path)
+        if not missing.isEmpty():
+            self.append(table, missing)
+        return rows
+
+    def _complete_folders(self, pattern: str) -> list[str]:
+        """Folders whose write was finished, in order of their names."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(f.getPath().getParent().toString() for f in found or [])
+
     def replace(self, table: str, rows: DataFrame) -> str:
         """Write a complete new copy of ``table`` and swap the catalog location to it.
 

@@ -5,8 +5,9 @@ lines; the streaming query's checkpoint records which files were consumed,
 and each micro-batch writes its report to a new attempt folder of its batch
 id, of which readers keep the latest, so a restart neither skips nor repeats
 a file.
-Inserts are insert-only and keyed, so a replayed micro-batch inserts nothing
-twice.
+Inserts are insert-only and keyed, and the rows to insert are written down
+before they are appended, so a replayed micro-batch inserts nothing twice and
+reports the same counts wherever it was stopped.
 """
 
 from __future__ import annotations
@@ -52,6 +53,11 @@ def _read_reports(store: MetricStore, folder: str, schema: T.StructType) -> Data
     return read_batches(store.spark, f"{store.root}/{folder}", schema)
 
 
+def _decisions(store: MetricStore, folder: str, batch_id: int) -> str:
+    """Where a micro-batch keeps the rows that it chose to insert, so that a repeat reports them too."""
+    return f"{store.root}/{folder}-decisions/{batch_id}"
+
+
 class LandingFileLoad:
     """Load landing files as they arrive, in batch-number order, reporting per file."""
 
@@ -63,7 +69,7 @@ class LandingFileLoad:
     def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
         lines = lines.persist()
         try:
-            report = load_landing_files_in_order(self.store, lines)
+            report = load_landing_files_in_order(self.store, lines, _decisions(self.store, self.REPORTS, batch_id))
             write_batch(report, f"{self.store.root}/{self.REPORTS}", batch_id)
         finally:
             lines.unpersist()
@@ -88,7 +94,7 @@ class DriverLogFileLoad:
     def apply_batch(self, lines: DataFrame, batch_id: int) -> None:
         lines = lines.persist()
         try:
-            report = load_driver_logs(self.store, lines)
+            report = load_driver_logs(self.store, lines, _decisions(self.store, self.REPORTS, batch_id))
             write_batch(report, f"{self.store.root}/{self.REPORTS}", batch_id)
         finally:
             lines.unpersist()
@@ -155,7 +161,7 @@ def publish_views(store: MetricStore, views: LifecycleUpdates, run_id: str) -> D
     if not done:
         rows = []
         for table in METRIC_TABLES:
-            read, inserted = insert_records(store, table, current[table])
+            read, inserted = insert_records(store, table, current[table], decisions=f"{views.root}/_loads/decisions/{run_id}")
             rows.append((table, read, inserted))
         spark.createDataFrame(rows, schema).write.mode("errorifexists").parquet(f"{log_dir}/run_id={run_id}")
         log = _read_log(spark, log_dir)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from runledger.operators import lifecycle
 from runledger.plans import loads
-from runledger.schemas import LANDING_LINES, LIFECYCLE_EVENTS, column_names
+from runledger.schemas import LANDING_LINES, LIFECYCLE_EVENTS, LOG_LINES, METRIC_TABLES, column_names
 from runledger.sources.tables import MetricStore, read_parquet_table
-from runledger.streaming.file_loads import LandingFileLoad, publish_views
+from runledger.streaming import file_loads
+from runledger.streaming.file_loads import DriverLogFileLoad, LandingFileLoad, publish_views
 from runledger.streaming.lifecycle_state import LifecycleUpdates
 from tests.events import ev, frame, metrics
 from runledger.streaming.sources import stream_parquet, stream_text_files
@@ -200,3 +201,26 @@ def test_events_without_a_time(spark, scratch):
     assert same(updates.stage_metrics(), lifecycle.stage_metrics(events))
     assert same(updates.application_metrics(), lifecycle.application_metrics(events))
     assert same(updates.app_context(), lifecycle.app_context(events))
+
+
+@pytest.mark.parametrize("make,table,columns", [(LandingFileLoad, "landing_lines", LANDING_LINES), (DriverLogFileLoad, "driver_log_lines", LOG_LINES)])
+@pytest.mark.parametrize("stop", ["before an append", "before the report"])
+def test_stopped_load_reports_the_same_counts_when_repeated(spark, scratch, monkeypatch, make, table, columns, stop):
+    lines = read_parquet_table(spark, SMALL, table).select(*column_names(columns))
+    reports = []
+    for stopped in (False, True):
+        name = f"t_{uuid.uuid4().hex[:8]}"
+        store = MetricStore(spark, name, f"{scratch}/{name}")
+        store.create_tables()
+        loader = make(store)
+        if stopped:
+            with monkeypatch.context() as patch:
+                target = (MetricStore, "append") if stop == "before an append" else (file_loads, "write_batch")
+                patch.setattr(*target, lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+                with pytest.raises(RuntimeError, match="stopped"):
+                    loader.apply_batch(lines, 0)
+        loader.apply_batch(lines, 0)
+        reports.append((loader.report(), [store.read(t) for t in METRIC_TABLES]))
+    (plain, tables), (repeated, repeated_tables) = reports
+    assert plain.agg(F.sum("rows_inserted")).first()[0] > 0
+    assert same(plain, repeated) and all(map(same, tables, repeated_tables))
