@@ -47,17 +47,36 @@ procurement of substitute goods or services loss of use data or profits or busin
 any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any
 way out of the use of this software even if advised of the possibility of such damage"""
 
-#: Notices and their labels. The MIT and BSD licences are recognised by their whole text. Their openings have labels
-#: of their own: without the licence's label beside it, the text goes on differently.
+#: What may follow "Attribution" in the name of a Creative Commons licence, and the label of that licence.
+_CC_VARIANTS = {
+    "": "cc-by",
+    "sharealike": "cc-by-sa",
+    "noderivatives": "cc-by-nd",
+    "noncommercial": "cc-by-nc",
+    "noncommercial sharealike": "cc-by-nc-sa",
+    "noncommercial noderivatives": "cc-by-nc-nd",
+}
+_CC_VERSION = "[1 0] [2 0] [2 5] [3 0] [4 0] [international] [unported]"
+
+#: Labels of notices that name no version. They give way to the label of a version named in the same text.
+UNVERSIONED = {"apache"}
+
+#: Notices and their labels. Words that tell versions and variants apart are mandatory. The MIT and BSD licences are
+#: recognised by their whole text. Their openings have labels of their own: without the licence's label beside it, the
+#: text goes on differently.
 NOTICES = [
-    ("licensed under the apache license [version 2 0]", "apache-2.0"),
-    ("[released] under the [terms of the] mit license", "mit"),
+    ("licensed under the apache license", "apache"),
+    ("licensed under the apache license version 1 1", "apache-1.1"),
+    ("licensed under the apache license version 2 0", "apache-2.0"),
+    *[(f"{verb} under the [terms of the] mit license", "mit") for verb in ("is", "licensed", "released", "distributed", "available", "provided")],
     (_MIT_OPENING, "mit-opening"),
     (_MIT, "mit"),
     ("licensed under [the] [creative commons] cc by nc", "cc-by-nc"),
     ("licensed under [the] [creative commons] cc by sa", "cc-by-sa"),
-    ("creative commons attribution [noncommercial] [sharealike] {2} license", "cc-by"),
-    ("licensed under the gnu [lesser] general public license [as published by the free software foundation]", "gpl"),
+    *[(f"creative commons attribution {variant} {_CC_VERSION} license", label) for variant, label in _CC_VARIANTS.items()],
+    ("licensed under the gnu general public license [as published by the free software foundation]", "gpl"),
+    ("gnu lesser general public license", "lgpl"),
+    ("gnu affero general public license", "agpl"),
     (_BSD_OPENING, "bsd-opening"),
     (f"{_BSD_START} {_BSD_END}", "bsd-2-clause"),
     (f"{_BSD_START} {_BSD_NAMES} {_BSD_END}", "bsd-3-clause"),
@@ -138,6 +157,10 @@ class TemplateAutomaton:
         return found
 
 
+def _versioned(labels: set[str]) -> set[str]:
+    return {a for a in labels if a not in UNVERSIONED or not any(b.startswith(f"{a}-") for b in labels)}
+
+
 def scan_licenses(
     docs: DataFrame, text_col: str = "text", phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES
 ) -> DataFrame:
@@ -163,7 +186,7 @@ def scan_licenses(
         found = automaton.find(words)
         base = [(n, end + 1 - fixed) for n, end, fixed in found if n < len(phrases)]
         starts = [start for _, start in base]
-        join = lambda numbers: ",".join(sorted({labels[n] for n in numbers}))
+        join = lambda numbers: ",".join(sorted(_versioned({labels[n] for n in numbers})))
         covered = {at for _, end, fixed in found for at in range(end + 1 - fixed, end + 1)}
         return (
             len(words),

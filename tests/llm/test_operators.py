@@ -294,6 +294,24 @@ def test_licenses_need_their_whole_text(spark):
     assert [got[i].labels for i in range(len(cases))] == [labels for _, labels in cases]
 
 
+def test_licence_versions_and_variants_are_told_apart(spark):
+    cases = {
+        "Licensed under the Apache License, Version 1.1": "apache-1.1",
+        "Licensed under the Apache License, Version 2.0": "apache-2.0",
+        "Licensed under the Apache License.": "apache",
+        "Creative Commons Attribution 4.0 International License": "cc-by",
+        "Creative Commons Attribution License": "cc-by",
+        "Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License": "cc-by-nc-sa",
+        "GNU Lesser General Public License": "gpl,lgpl",
+        "This file is not under the MIT license": "",
+        "This file is under the terms of the MIT license": "mit",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string").withColumn("a.b c", F.lit(1))
+    got = by_id(license_templates.scan_licenses(docs).select("row.doc_id", "labels"))
+    assert [got[i].labels for i in range(len(cases))] == list(cases.values())
+
+
 def test_host_reputation(spark):
     rule = host_reputation.Rule
     rules = [rule("allow", "org", "/"), rule("block", "bad.org", "/x"), rule("block", "spam.com", "/ads/"), rule("allow", "good.com", "/")]
