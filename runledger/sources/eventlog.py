@@ -225,17 +225,26 @@ def eventlog_stage_failures(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_log_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Lines of text log files as ``(log_path, line_no, line)``.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(log_path, line_no, line)`` from ``(log_path, split_start, line)`` rows just as they were read.
 
-    Line numbers follow file order: each line is placed by the start of its
-    file split and its position within the split, then numbered per file.
+    Each line is placed by the start of its file split and its position within
+    the split, then numbered per file.
     """
-    raw = spark.read.text(pattern).select(
+    order = Window.partitionBy("log_path").orderBy("split_start", "_pos")
+    placed = lines.withColumn("_pos", F.monotonically_increasing_id())
+    return placed.select("log_path", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+
+
+def split_lines(text: DataFrame) -> DataFrame:
+    """``(log_path, split_start, line)`` of a text source: each line with its file and the start of its split."""
+    return text.select(
         F.col("_metadata.file_path").alias("log_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
-    order = Window.partitionBy("log_path").orderBy("_block", "_pos")
-    return raw.select("log_path", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+
+
+def read_log_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Lines of text log files, compressed or not, as ``(log_path, line_no, line)`` in file order."""
+    return number_lines(split_lines(spark.read.text(pattern)))

@@ -12,14 +12,13 @@ reports the same counts wherever it was stopped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from runledger.plans.loads import insert_records, load_driver_logs, load_landing_files_in_order
-from runledger.schemas import APPLICATION_TABLE, JOB_TABLE, METRIC_TABLES, STAGE_TABLE
+from runledger.functions import is_one_json_object
+from runledger.plans.loads import load_driver_logs, load_landing_files_in_order
 from runledger.sources import eventlog
 from runledger.sources.tables import MetricStore
 from runledger.streaming.lifecycle_state import LifecycleUpdates
@@ -118,6 +117,8 @@ class EventLogFileLoad:
     lifecycle events and feeds the keyed-state fold (``LifecycleUpdates``),
     the other keeps lines that are not valid JSON in the store's rejects
     folder.  Each has its own checkpoint below ``checkpoint``.
+
+    Lines come with their ``line_no``, or as ``stream_log_files`` reads them.
     """
 
     def __init__(self, store: MetricStore, updates: LifecycleUpdates):
@@ -125,58 +126,19 @@ class EventLogFileLoad:
         self.updates = updates
 
     def _quarantine(self, lines: DataFrame, batch_id: int) -> None:
+        if "line_no" not in lines.columns:
+            # Only bad lines are moved whole; of the others, numbering needs no more than their place.
+            bad = F.when(~is_one_json_object("line"), F.col("line"))
+            lines = eventlog.number_lines(lines.withColumn("line", bad)).where(F.col("line").isNotNull())
         self.store.quarantine("eventlog", eventlog.bad_event_lines(lines), ["log_path", "line_no"])
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> list[StreamingQuery]:
-        events = eventlog.as_lifecycle_events(eventlog.read_eventlog_events(lines))
+        numbered = lines if "line_no" in lines.columns else lines.withColumn("line_no", F.lit(None).cast("bigint"))
+        events = eventlog.as_lifecycle_events(eventlog.read_eventlog_events(numbered))
         return [
             self.updates.start(events, f"{checkpoint}/records", available_now),
             _start(lines, self._quarantine, f"{checkpoint}/rejects", available_now),
         ]
 
 
-PUBLISHED = "_loads/published"
-
-
-def publish_views(store: MetricStore, views: LifecycleUpdates, run_id: str) -> DataFrame:
-    """Insert the views' current records into the stored tables; report the totals so far.
-
-    Returns ``(table_name, rows_read, rows_inserted)``: records currently in
-    the views, and rows inserted by all publishes of these views.  Publish
-    when the delivered input is complete (for example after an
-    ``availableNow`` run drains a closed set of files): stored rows never
-    change, so a record published early keeps its early values.  A publish
-    is logged under ``run_id``; publishing the same run again inserts nothing.
-    """
-    spark = store.spark
-    schema = "table_name string, rows_read bigint, rows_inserted bigint"
-    log_dir = f"{views.root}/{PUBLISHED}"
-    log = _read_log(spark, log_dir)
-    done = log is not None and log.filter(F.col("run_id") == run_id).limit(1).count() > 0
-    current = {
-        APPLICATION_TABLE: views.application_metrics(),
-        JOB_TABLE: views.job_metrics(),
-        STAGE_TABLE: views.stage_metrics(),
-    }
-    if not done:
-        rows = []
-        for table in METRIC_TABLES:
-            read, inserted = insert_records(store, table, current[table], decisions=f"{views.root}/_loads/decisions/{run_id}")
-            rows.append((table, read, inserted))
-        spark.createDataFrame(rows, schema).write.mode("errorifexists").parquet(f"{log_dir}/run_id={run_id}")
-        log = _read_log(spark, log_dir)
-    reads = spark.createDataFrame([(t, current[t].count()) for t in METRIC_TABLES], "table_name string, rows_read bigint")
-    totals = log.groupBy("table_name").agg(F.sum("rows_inserted").cast("bigint").alias("rows_inserted"))
-    return reads.join(totals, "table_name").select("table_name", "rows_read", "rows_inserted")
-
-
-def _read_log(spark, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-__all__ = ["LandingFileLoad", "DriverLogFileLoad", "EventLogFileLoad", "publish_views"]
+__all__ = ["LandingFileLoad", "DriverLogFileLoad", "EventLogFileLoad"]

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runledger.sources.eventlog import split_lines
+
 
 # Fixed schema of Spark's binaryFile source.
 BINARY_FILE = T.StructType(
@@ -68,3 +70,12 @@ def stream_text_files(
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
         F.regexp_replace("line", "\r$", "").alias("line"),
     )
+
+
+def stream_log_files(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> DataFrame:
+    """Lines of log files arriving under ``pattern`` as ``(log_path, split_start, line)``.
+
+    Files may be compressed, as Spark writes its event logs. Plain files are split over tasks however large
+    they are; ``eventlog.number_lines`` numbers the lines of a micro-batch.
+    """
+    return split_lines(_file_options(spark.readStream, max_files_per_trigger, archive_dir).text(pattern))

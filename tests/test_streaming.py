@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
 import pytest
+import zstandard
 
 from pyspark.sql import functions as F
 
@@ -14,10 +16,11 @@ from runledger.plans import loads
 from runledger.schemas import LANDING_LINES, LIFECYCLE_EVENTS, LOG_LINES, METRIC_TABLES, column_names
 from runledger.sources.tables import MetricStore, read_parquet_table
 from runledger.streaming import file_loads
-from runledger.streaming.file_loads import DriverLogFileLoad, LandingFileLoad, publish_views
+from runledger.streaming.file_loads import DriverLogFileLoad, EventLogFileLoad, LandingFileLoad
 from runledger.streaming.lifecycle_state import LifecycleUpdates
+from runledger.streaming.publishing import Ledger, publish_views
+from runledger.streaming.sources import stream_log_files, stream_parquet, stream_text_files
 from tests.events import ev, frame, metrics
-from runledger.streaming.sources import stream_parquet, stream_text_files
 from tests.conftest import data_dir
 from tests.oracle import norm_rows
 
@@ -224,3 +227,77 @@ def test_stopped_load_reports_the_same_counts_when_repeated(spark, scratch, monk
     (plain, tables), (repeated, repeated_tables) = reports
     assert plain.agg(F.sum("rows_inserted")).first()[0] > 0
     assert same(plain, repeated) and all(map(same, tables, repeated_tables))
+
+
+@pytest.mark.parametrize("stop", [None, "record", "apply"])
+def test_late_events_correct_published_rows(spark, scratch, monkeypatch, stop):
+    """A late end changes one row, withdraws others, and leaves the rows that were there before."""
+    stage = dict(attempt=0, tasks=1, stage_name="s", m=metrics(2))
+    first = [
+        ev("a", "APP_START", 1, name="a"), ev("a", "APP_END", 100),
+        ev("a", "JOB_START", 10, job=0, stage_ids=[0]), ev("a", "JOB_END", 20, job=0, result="JobSucceeded"),
+        ev("a", "JOB_END", 60, job=1, result="JobSucceeded"), ev("a", "STAGE_COMPLETED", 70, stage=1, **stage),
+        ev("b", "JOB_END", 5, job=0, result="JobFailed"),
+    ]
+    second = [ev("a", "APP_END", 50), ev("a", "JOB_START", 2, job=3), ev("a", "JOB_END", 12, job=0, result="JobFailed"), ev("c", "JOB_END", 9, job=0)]
+    root = f"{scratch}/corrected-{uuid.uuid4().hex[:8]}"
+    seeded = lifecycle.job_metrics(frame(spark, [ev("b", "JOB_END", 3, job=0, result="JobSucceeded"), ev("z", "JOB_END", 3, job=None)]))
+    stores = []
+    for name in ("streamed", "batch"):
+        stores.append(MetricStore(spark, f"c_{uuid.uuid4().hex[:8]}", f"{root}/{name}"))
+        stores[-1].create_tables()
+        stores[-1].seed("spark_job_metrics", seeded)
+    streamed, batch = stores
+    publish_views(streamed, _deliver_runs(spark, None, root, [first], files=1), "first")
+    assert streamed.read("spark_job_metrics").count() == 4 and streamed.read("spark_stage_metrics").count() == 1
+    frame(spark, second).write.parquet(f"{root}/source/run-1")
+    views = LifecycleUpdates(spark, f"{root}/records")
+    views.start(stream_parquet(spark, f"{root}/source/run-*", LIFECYCLE_EVENTS), f"{root}/checkpoint").awaitTermination()
+    if stop:
+        whole = getattr(Ledger, stop)
+
+        def stopped(ledger, *args):
+            if ledger.table == "spark_job_metrics":
+                raise RuntimeError("stopped")
+            whole(ledger, *args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Ledger, stop, stopped)
+            with pytest.raises(RuntimeError, match="stopped"):
+                publish_views(streamed, views, "second")
+    report = publish_views(streamed, views, "third" if stop else "second")
+    assert same(report, loads.load_lifecycle_events(batch, frame(spark, first + second)))
+    for table in METRIC_TABLES:
+        assert same(streamed.read(table), batch.read(table))
+    assert same(publish_views(streamed, views, "fourth"), report)
+
+
+def test_compressed_and_split_event_logs_load_once(spark, scratch):
+    """A compressed log and a plain one that several tasks read, in two runs; the logs are made up."""
+    root = f"{scratch}/real-logs-{uuid.uuid4().hex[:8]}"
+    store = MetricStore(spark, f"r_{uuid.uuid4().hex[:8]}", f"{root}/store")
+    store.create_tables()
+    views = LifecycleUpdates(spark, f"{root}/records")
+    job = lambda i: [{"Event": "SparkListenerJobStart", "Job ID": i, "Submission Time": i, "Stage IDs": []}, {"Event": "SparkListenerJobEnd", "Job ID": i, "Completion Time": i + 5}]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for app, suffix in (("x", ".zstd"), ("y", "")):
+            folder = f"{root}/logs/eventlog_v2_{app}"
+            os.makedirs(folder)
+            lines = [json.dumps(e) for i in range(100) for e in job(i)]
+            lines[150] = "cut off {"
+            text = "\n".join(lines).encode()
+            with open(f"{folder}/events_1_{app}{suffix}", "wb") as file:
+                file.write(zstandard.compress(text) if suffix else text)
+            for query in EventLogFileLoad(store, views).start(stream_log_files(spark, f"{root}/logs/*/*"), f"{root}/checkpoint"):
+                query.awaitTermination()
+            publish_views(store, views, app)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before[0])
+        spark.conf.set("spark.sql.files.openCostInBytes", before[1])
+    stored = store.read("spark_job_metrics").groupBy("spark_app_id").agg(F.count("*"), F.count_distinct("spark_job_id"), F.sum("duration_ms"))
+    assert sorted(map(tuple, stored.collect())) == [("x", 100, 100, 495), ("y", 100, 100, 495)]
+    rejects = store.rejects("eventlog").select("spark_app_id", "line_no", "raw")
+    assert sorted(map(tuple, rejects.collect())) == [("x", 151, "cut off {"), ("y", 151, "cut off {")]
