@@ -11,9 +11,15 @@ from the log path, since only the start event names it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from runledger.functions import is_one_json_object, parse_int_text
 from runledger.schemas import APP_END, APP_START, JOB_END, JOB_START, STAGE_COMPLETED, STAGE_METRIC_NAMES
@@ -50,6 +56,17 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# Fixed schema of Spark's binaryFile source.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", S),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+PACKED = ".zstd"
+
 # Spark listener event name -> lifecycle kind.
 EVENT_KINDS = {
     "SparkListenerApplicationStart": APP_START,
@@ -236,15 +253,32 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return placed.select("log_path", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
 
 
-def split_lines(text: DataFrame) -> DataFrame:
-    """``(log_path, split_start, line)`` of a text source: each line with its file and the start of its split."""
-    return text.select(
-        F.col("_metadata.file_path").alias("log_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    import zstandard  # only needed where logs are compressed
+
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            packed = zstandard.ZstdDecompressor().stream_reader(content.as_buffer(), read_across_frames=True)
+            lines = io.TextIOWrapper(packed, encoding="utf-8", errors="replace")
+            while some := [line.rstrip("\n") for line in islice(lines, 1000)]:
+                yield pa.RecordBatch.from_pydict({"log_path": [path] * len(some), "line": some})
+
+
+def placed_lines(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+    """``(log_path, split_start, line)`` of the log files under ``pattern``, in a batch or a stream.
+
+    Plain files are split over tasks, however large they are. The text source would split ``.zstd`` files too,
+    which cannot be read from the middle, so each of them is unpacked by one task, a thousand lines at a time.
+    Rolled logs bound their size.
+    """
+    path = F.col("_metadata.file_path")
+    plain = reader.text(pattern).where(~path.endswith(PACKED))
+    plain = plain.select(path.alias("log_path"), F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line"))
+    files = reader.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", f"*{PACKED}").load(pattern)
+    unpacked = files.select("path", "content").mapInArrow(_unpack, "log_path string, line string")
+    return plain.unionByName(unpacked.withColumn("split_start", F.lit(0).cast("bigint")))
 
 
 def read_log_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Lines of text log files, compressed or not, as ``(log_path, line_no, line)`` in file order."""
-    return number_lines(split_lines(spark.read.text(pattern)))
+    """Lines of text log files, plain or ``.zstd``, as ``(log_path, line_no, line)`` in file order."""
+    return number_lines(placed_lines(spark.read, pattern))

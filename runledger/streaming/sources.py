@@ -10,18 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runledger.sources.eventlog import split_lines
-
-
-# Fixed schema of Spark's binaryFile source.
-BINARY_FILE = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modificationTime", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
+from runledger.sources.eventlog import BINARY_FILE, placed_lines
 
 
 def _file_options(reader, max_files_per_trigger: int | None, archive_dir: str | None):
@@ -72,10 +61,9 @@ def stream_text_files(
     )
 
 
-def stream_log_files(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> DataFrame:
-    """Lines of log files arriving under ``pattern`` as ``(log_path, split_start, line)``.
+def stream_log_files(spark: SparkSession, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of log files arriving under ``pattern``, plain or ``.zstd``, as ``(log_path, split_start, line)``.
 
-    Files may be compressed, as Spark writes its event logs. Plain files are split over tasks however large
-    they are; ``eventlog.number_lines`` numbers the lines of a micro-batch.
+    ``eventlog.number_lines`` numbers the lines of a micro-batch.
     """
-    return split_lines(_file_options(spark.readStream, max_files_per_trigger, archive_dir).text(pattern))
+    return placed_lines(_file_options(spark.readStream, max_files_per_trigger, None), pattern)

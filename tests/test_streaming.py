@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from runledger.operators import lifecycle
 from runledger.plans import loads
 from runledger.schemas import LANDING_LINES, LIFECYCLE_EVENTS, LOG_LINES, METRIC_TABLES, column_names
+from runledger.sources.eventlog import read_log_files
 from runledger.sources.tables import MetricStore, read_parquet_table
 from runledger.streaming import file_loads
 from runledger.streaming.file_loads import DriverLogFileLoad, EventLogFileLoad, LandingFileLoad
@@ -294,6 +295,8 @@ def test_compressed_and_split_event_logs_load_once(spark, scratch):
             for query in EventLogFileLoad(store, views).start(stream_log_files(spark, f"{root}/logs/*/*"), f"{root}/checkpoint"):
                 query.awaitTermination()
             publish_views(store, views, app)
+        batch = read_log_files(spark, f"{root}/logs/*/*").where("line_no IN (1, 151, 200)").groupBy("line_no", "line").count()
+        assert sorted((r.line_no, r["count"]) for r in batch.collect()) == [(1, 2), (151, 2), (200, 2)]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before[0])
         spark.conf.set("spark.sql.files.openCostInBytes", before[1])
