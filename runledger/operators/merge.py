@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.functions import epoch_ms_to_timestamp
 from runledger.schemas import STAGE_TABLE, TABLE_KEYS, TABLE_SCHEMAS, column_names
 
 
@@ -117,3 +118,27 @@ def backfill_stage_job_ids(stages: DataFrame, links: DataFrame) -> DataFrame:
             for c in columns
         ]
     )
+
+
+def lost_start() -> Column:
+    """Whether an application record was stored without its start."""
+    return F.col("start_time").isNull() | (F.unix_micros("start_time") == 0)
+
+
+def repair_starts(applications: DataFrame, context: DataFrame) -> DataFrame:
+    """Give application rows without a start the one in ``context(spark_app_id, app_name, start_time_ms)``.
+
+    Their duration follows from it, if they have an end, and their name if it was missing or 'unknown'. All
+    other rows and columns stay, as do rows whose application has no start in ``context`` either.
+    """
+    known = context.where(F.col("start_time_ms") > 0).select(
+        F.col("spark_app_id").alias("_app"), F.col("app_name").alias("_name"), F.col("start_time_ms").alias("_ms"), epoch_ms_to_timestamp("start_time_ms").alias("_start")
+    )
+    joined = applications.join(known.where(F.col("_start").isNotNull()), (F.col("spark_app_id") == F.col("_app")) & lost_start(), "left")
+    found = F.col("_app").isNotNull()
+    repaired = {
+        "app_name": F.when(found & (F.col("app_name").isNull() | (F.col("app_name") == "unknown")), F.col("_name")).otherwise(F.col("app_name")),
+        "start_time": F.when(found, F.col("_start")).otherwise(F.col("start_time")),
+        "duration_ms": F.when(found & F.col("end_time").isNotNull(), F.unix_millis("end_time") - F.col("_ms")).otherwise(F.col("duration_ms")),
+    }
+    return joined.select(*[repaired.get(c, F.col(c)).alias(c) for c in applications.columns])

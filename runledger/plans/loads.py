@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.operators.lifecycle import (
+    app_context,
     application_records_from_kept,
     gate_events,
     job_records_from_kept,
@@ -29,6 +30,8 @@ from runledger.operators.merge import (
     backfill_stage_job_ids,
     dedupe_stage_rows,
     earliest_created_order,
+    lost_start,
+    repair_starts,
     unseen_records,
 )
 from runledger.schemas import APPLICATION_TABLE, JOB_TABLE, METRIC_TABLES, STAGE_TABLE
@@ -179,3 +182,16 @@ def backfill_stored_stage_job_ids(store: MetricStore, events: DataFrame) -> Data
     updated = backfill_stage_job_ids(store.read(STAGE_TABLE), stage_job_links(events))
     store.replace(STAGE_TABLE, updated)
     return store.read(STAGE_TABLE)
+
+
+def repair_stored_starts(store: MetricStore, events: DataFrame) -> DataFrame:
+    """Complete stored application rows whose start was lost, from start events seen since.
+
+    Only events of these applications are folded. If none has a start now, the table is not rewritten.
+    """
+    stored = store.read(APPLICATION_TABLE)
+    lost = stored.where(lost_start()).select("spark_app_id").distinct()
+    context = app_context(events.join(lost, "spark_app_id", "left_semi")).where(F.col("start_time_ms") > 0).checkpoint()
+    if not context.isEmpty():
+        store.replace(APPLICATION_TABLE, repair_starts(stored, context))
+    return store.read(APPLICATION_TABLE)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from runledger import reference_sql
 from runledger.operators.lifecycle import stage_job_links
 from runledger.plans import loads
 from runledger.schemas import (
@@ -22,6 +24,8 @@ from runledger.schemas import (
 from runledger.sources import landing
 from runledger.sources.tables import MetricStore, read_parquet_table
 from tests.conftest import data_dir
+from tests.events import ev, frame
+from tests.oracle import assert_same_rows
 
 SF = data_dir("sf0.01")
 
@@ -149,3 +153,36 @@ def test_application_table_round_trip_types(spark, scratch):
     read_fields = [(f.name, f.dataType) for f in store.read(APPLICATION_TABLE).schema.fields]
     assert read_fields == [(f.name, f.dataType) for f in TABLE_SCHEMAS[APPLICATION_TABLE].fields]
     assert {r.tableName for r in store.spark.sql(f"SHOW TABLES IN `{store.namespace}`").collect()} == set(METRIC_TABLES)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lost_starts_are_repaired_once(spark, scratch, folder):
+    base = data_dir(folder)
+    store = fresh_store(spark, scratch, seed=False)
+    store.seed(APPLICATION_TABLE, read_parquet_table(spark, base, APPLICATION_TABLE))
+    events = read_parquet_table(spark, base, "lifecycle_events")
+    for _ in range(2):
+        assert_same_rows(loads.repair_stored_starts(store, events), reference_sql.statement("repair_lost_starts"), base)
+
+
+def test_repaired_start_sets_name_and_duration(spark, scratch):
+    """Rows made up for this test: only missing starts change, and only missing names."""
+    cols = "spark_app_id string, app_name string, start_time timestamp, end_time timestamp, duration_ms long"
+    at = lambda ms: dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
+    rows = [
+        ("a", "unknown", at(0), at(5000), 0),
+        ("a", "kept", None, at(1000), 7),
+        ("a", None, None, None, 7),
+        ("a", "unknown", at(1), at(5000), 4999),
+        ("b", "unknown", None, at(5000), 0),
+        (None, None, None, at(5000), 0),
+    ]
+    events = frame(spark, [ev("a", "APP_START", 2000, name="n"), ev("b", "APP_START", 0, name="n"), ev("b", "JOB_START", 9)])
+    store = fresh_store(spark, scratch, seed=False)
+    table = TABLE_SCHEMAS[APPLICATION_TABLE]
+    given = spark.createDataFrame(rows, cols)
+    store.seed(APPLICATION_TABLE, given.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in table.fields if f.name not in given.columns]))
+    got = loads.repair_stored_starts(store, events).select("spark_app_id", "app_name", F.unix_millis("start_time"), "duration_ms")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        [("a", "n", 2000, 3000), ("a", "kept", 2000, -1000), ("a", "n", 2000, 7), ("a", "unknown", 1, 4999), ("b", "unknown", None, 0), (None, None, None, 0)], key=repr
+    )
