@@ -45,15 +45,16 @@ def app_end_times(events: DataFrame) -> DataFrame:
     return events.filter(_kind(APP_END)).groupBy(APP).agg(F.min(T_MS).alias(END_MS))
 
 
-def gate_events(events: DataFrame, distinct: bool = True) -> DataFrame:
+def gate_events(events: DataFrame, distinct: bool = True, ends: DataFrame | None = None) -> DataFrame:
     """Events kept by the end-of-application gate, with ``app_end_ms`` attached.
 
     An event is kept when its application has no end or its time is at or
     before the earliest end.  With ``distinct`` exact repeats are collapsed
-    first, since a repeated delivery must not count twice.
+    first, since a repeated delivery must not count twice.  ``ends`` are the
+    end times to apply, by default those that the events themselves give.
     """
     rows = events.dropDuplicates() if distinct else events
-    return rows.join(app_end_times(events), APP, "left").filter(
+    return rows.join(app_end_times(events) if ends is None else ends, APP, "left").filter(
         F.col(END_MS).isNull() | (F.col(T_MS) <= F.col(END_MS))
     )
 

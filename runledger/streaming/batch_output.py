@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write one micro-batch's rows to a fresh attempt folder and return its path."""
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> str:
+    """Write one micro-batch's rows to a fresh attempt folder, split by ``partition_by`` if given; return its path."""
     path = f"{root}/batch_id={batch_id}/attempt={time.time_ns()}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
     return path
 
 

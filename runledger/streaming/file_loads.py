@@ -114,7 +114,7 @@ class EventLogFileLoad:
     """Fold arriving event-log files into lifecycle records; bad lines are kept aside.
 
     Two streaming queries read the same files: one decodes the lines into
-    lifecycle events and feeds the keyed-state fold (``LifecycleUpdates``),
+    lifecycle events and feeds the fold (``LifecycleUpdates``),
     the other keeps lines that are not valid JSON in the store's rejects
     folder.  Each has its own checkpoint below ``checkpoint``.
 

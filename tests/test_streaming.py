@@ -304,3 +304,15 @@ def test_compressed_and_split_event_logs_load_once(spark, scratch):
     assert sorted(map(tuple, stored.collect())) == [("x", 100, 100, 495), ("y", 100, 100, 495)]
     rejects = store.rejects("eventlog").select("spark_app_id", "line_no", "raw")
     assert sorted(map(tuple, rejects.collect())) == [("x", 151, "cut off {"), ("y", 151, "cut off {")]
+
+
+def test_known_ends_apply_at_once_and_no_python_holds_an_application(spark, scratch):
+    """What comes after a known end is not kept, and records follow from joins and aggregations alone."""
+    updates = LifecycleUpdates(spark, f"{scratch}/ends-{uuid.uuid4().hex[:8]}")
+    updates.apply_batch(frame(spark, [ev("a", "JOB_START", 5, job=2, stage_ids=[1]), ev("a", "APP_END", 30)]), 0)
+    updates.apply_batch(frame(spark, [ev("a", "JOB_END", 20, job=2), ev("a", "JOB_END", 31, job=3)]), 1)
+    assert [r.event_time_ms for r in updates.events("JOB_END").where("kind = 'JOB_END'").collect()] == [20]
+    assert [(r.spark_job_id, r.duration_ms) for r in updates.job_metrics().collect()] == [(2, 15)]
+    for view in (updates.job_metrics, updates.stage_metrics, updates.application_metrics, updates.hourly_stage_load, updates.failed_job_alerts):
+        plan = view()._jdf.queryExecution().toString()
+        assert "Pandas" not in plan and "Python" not in plan
