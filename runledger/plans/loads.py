@@ -40,6 +40,13 @@ from runledger.sources.tables import MetricStore
 
 LOAD_COLUMNS = ["table_name", "rows_read", "rows_inserted"]
 
+#: How the records of each table follow from gated distinct events.
+RECORDS = {
+    APPLICATION_TABLE: application_records_from_kept,
+    JOB_TABLE: job_records_from_kept,
+    STAGE_TABLE: stage_records_from_kept,
+}
+
 
 def insert_records(
     store: MetricStore, table: str, records: DataFrame, order: list[Column] | None = None, decisions: str | None = None
@@ -70,14 +77,9 @@ def _report(store: MetricStore, rows: list[tuple]) -> DataFrame:
 def load_lifecycle_events(store: MetricStore, events: DataFrame) -> DataFrame:
     """Fold lifecycle events into records and insert the unseen ones into the three tables."""
     kept = gate_events(events).checkpoint(eager=True)
-    builders = {
-        APPLICATION_TABLE: application_records_from_kept,
-        JOB_TABLE: job_records_from_kept,
-        STAGE_TABLE: stage_records_from_kept,
-    }
     rows = []
-    for table in METRIC_TABLES:
-        read, inserted = insert_records(store, table, builders[table](kept))
+    for table, records in RECORDS.items():
+        read, inserted = insert_records(store, table, records(kept))
         rows.append((table, read, inserted))
     return _report(store, rows)
 

@@ -12,17 +12,20 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runledger.operators.lifecycle import gate_events
 from runledger.operators.merge import unseen_records
-from runledger.schemas import APPLICATION_TABLE, JOB_TABLE, METRIC_TABLES, STAGE_TABLE, TABLE_KEYS, TABLE_SCHEMAS, column_names
+from runledger.plans.loads import RECORDS
+from runledger.schemas import TABLE_KEYS, TABLE_SCHEMAS, column_names
 from runledger.sources.tables import MetricStore
 from runledger.streaming.lifecycle_state import LifecycleUpdates
 
 #: What a publish does with a key: store a new row, replace the stream's own row, or take it back.
 STORE, CORRECT, WITHDRAW = "store", "correct", "withdraw"
+TOTALS = "table_name string, rows_read bigint, rows_inserted bigint"
 
 
 class Ledger:
@@ -44,8 +47,9 @@ class Ledger:
 
     def rows(self) -> DataFrame:
         """The stream's own rows as they stand in the stored table."""
-        last = self._read(self._folders("version=*/run=*")).groupBy(*self.keys).agg(F.max_by(F.struct("action", *self.columns), "version").alias("last"))
-        return last.where(F.col("last.action") != WITHDRAW).select("last.*").drop("action")
+        latest_first = Window.partitionBy(*self.keys).orderBy(F.col("version").desc())
+        last = self._read(self._folders("version=*/run=*")).withColumn("_n", F.row_number().over(latest_first)).where("_n = 1")
+        return last.where(F.col("action") != WITHDRAW).select(*self.columns)
 
     def record(self, run_id: str, current: DataFrame) -> None:
         """Write down what makes the table agree with the ``current`` records; once for each run."""
@@ -54,14 +58,14 @@ class Ledger:
         own = self.rows().persist()
         try:
             others = self.store.read(self.table).join(own.select(*self.keys), self.keys, "left_anti")
-            wanted = unseen_records(others, current, self.table).select(*self.columns).persist()
-            action = F.when(F.col("_own"), CORRECT).otherwise(STORE)
-            marked = own.select(*self.keys, F.lit(True).alias("_own"))
-            changed = wanted.subtract(own).join(marked, self.keys, "left").select(*self.columns, action.alias("action"))
-            gone = own.join(wanted.select(*self.keys), self.keys, "left_anti").withColumn("action", F.lit(WITHDRAW))
+            wanted = unseen_records(others, current, self.table)
+            side = lambda rows, name: rows.select(*self.keys, F.struct(*self.columns).alias(name))
+            # Equal rows drop out: only what differs between the two is written.
+            both = side(wanted, "new").join(side(own, "old"), self.keys, "full_outer")
+            action = F.when(F.col("new").isNull(), WITHDRAW).when(F.col("old").isNull(), STORE).when(~F.col("new").eqNullSafe(F.col("old")), CORRECT)
+            changes = both.select(F.coalesce("new", "old").alias("row"), action.alias("action")).where(F.col("action").isNotNull())
             path = f"{self.root}/version={len(self._folders('version=*/run=*')):08d}/run={run_id}/attempt={time.time_ns()}"
-            changed.unionByName(gone).write.parquet(path)
-            wanted.unpersist()
+            changes.select("row.*", "action").write.parquet(path)
         finally:
             own.unpersist()
 
@@ -84,18 +88,24 @@ def publish_views(store: MetricStore, views: LifecycleUpdates, run_id: str) -> D
 
     Returns ``(table_name, rows_read, rows_inserted)``: the records in the views, and the stored rows that
     come from them. Publish as often as needed, each time under a new ``run_id``; the same one again changes
-    nothing. Rows that anyone else stored stay as they are, and so does a key that they hold. A publish that
-    corrects rows writes a new copy of the table, so nobody else may write to it meanwhile.
+    nothing and gives the same report. Rows that anyone else stored stay as they are, and so does a key that
+    they hold. A publish that corrects rows writes a new copy of the table, so nobody else may write to it
+    meanwhile.
     """
     root = f"{views.root}/_loads"
-    current = {APPLICATION_TABLE: views.application_metrics(), JOB_TABLE: views.job_metrics(), STAGE_TABLE: views.stage_metrics()}
-    done = {path.rsplit("=", 1)[1] for path in store._complete_folders(f"{root}/published/run=*")}
+    report = lambda run: f"{root}/published/run={run}"
+    done = {path.rsplit("=", 1)[1] for path in store._complete_folders(report("*"))}
     started = {path.rsplit("/run=", 1)[1].split("/")[0] for path in store._complete_folders(f"{root}/ledger/*/version=*/run=*/attempt=*")}
-    ledgers = {table: Ledger(store, f"{root}/ledger", table) for table in METRIC_TABLES}
-    for run in [*sorted(started - done - {run_id}), *([run_id] if run_id not in done else [])]:
-        for table, ledger in ledgers.items():
-            ledger.record(run, current[table])
-            ledger.apply(run)
-        store.spark.range(0).write.mode("overwrite").parquet(f"{root}/published/run={run}")
-    totals = [(table, current[table].count(), ledger.rows().count()) for table, ledger in ledgers.items()]
-    return store.spark.createDataFrame(totals, "table_name string, rows_read bigint, rows_inserted bigint")
+    kept = gate_events(views.events()).persist()  # all records follow from these
+    try:
+        for run in [*sorted(started - done - {run_id}), *([run_id] if run_id not in done else [])]:
+            totals = []
+            for table, records in RECORDS.items():
+                ledger, current = Ledger(store, f"{root}/ledger", table), records(kept)
+                ledger.record(run, current)
+                ledger.apply(run)
+                totals.append((table, current.count(), ledger.rows().count()))
+            store.spark.createDataFrame(totals, TOTALS).coalesce(1).write.mode("overwrite").parquet(report(run))
+    finally:
+        kept.unpersist()
+    return store.spark.read.schema(TOTALS).parquet(report(run_id))
