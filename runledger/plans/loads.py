@@ -100,12 +100,18 @@ def _driver_log_order() -> list[Column]:
 
 def load_driver_logs(store: MetricStore, lines: DataFrame, decisions: str | None = None) -> DataFrame:
     """Insert the application, job and stage records of tagged driver-log lines (``decisions``: see ``insert_records``)."""
-    store.quarantine("driver_log", driver_log.metric_log_rejects(lines), ["log_path", "line_no"])
-    rows = []
-    for table in METRIC_TABLES:
-        records = driver_log.metric_log_records(lines, table)
-        read, inserted = insert_records(store, table, records, _driver_log_order(), decisions)
-        rows.append((table, read, inserted))
+    # The lines are read and checked once, by all cores even if they come in a few large files.
+    tagged = lines.where(F.col("line").contains(driver_log.TAG)).repartition(store.spark.sparkContext.defaultParallelism)
+    checked = driver_log.checked_lines(tagged).persist()
+    try:
+        store.quarantine("driver_log", driver_log.checked_rejects(checked), ["log_path", "line_no"])
+        rows = []
+        for table in METRIC_TABLES:
+            records = driver_log.checked_records(checked, table)
+            read, inserted = insert_records(store, table, records, _driver_log_order(), decisions)
+            rows.append((table, read, inserted))
+    finally:
+        checked.unpersist()
     return _report(store, rows)
 
 

@@ -15,6 +15,7 @@ from runledger.plans import loads
 from runledger.schemas import (
     APPLICATION_TABLE,
     JOB_TABLE,
+    LOG_LINES,
     METRIC_TABLES,
     STAGE_TABLE,
     TABLE_KEYS,
@@ -186,3 +187,22 @@ def test_repaired_start_sets_name_and_duration(spark, scratch):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         [("a", "n", 2000, 3000), ("a", "kept", 2000, -1000), ("a", "n", 2000, 7), ("a", "unknown", 1, 4999), ("b", "unknown", None, 0), (None, None, None, 0)], key=repr
     )
+
+
+def test_driver_logs_are_read_once_per_load(spark, scratch):
+    """Lines may come from an expensive source, so a load reads them once (the log lines are made up)."""
+    name = f"once_{uuid.uuid4().hex[:8]}"
+    store = MetricStore(spark, name, f"{scratch}/{name}")
+    store.create_tables()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    tag = '[SPARK_METRICS][JOB] {"spark_app_id": "a", "spark_job_id": %d, "created_at": 5}'
+    lines = spark.createDataFrame([("/driver-logs/a/stdout", i, tag % i) for i in range(6)], LOG_LINES)
+    report = loads.load_driver_logs(store, lines.mapInArrow(counted, lines.schema))
+    assert {r.table_name: r.rows_inserted for r in report.collect()}["spark_job_metrics"] == 6
+    assert read.value == 6
