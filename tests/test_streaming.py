@@ -17,6 +17,7 @@ from runledger.schemas import LANDING_LINES, LIFECYCLE_EVENTS, LOG_LINES, METRIC
 from runledger.sources.eventlog import read_log_files
 from runledger.sources.tables import MetricStore, read_parquet_table
 from runledger.streaming import file_loads
+from runledger.streaming.batch_output import read_batches, write_batch
 from runledger.streaming.file_loads import DriverLogFileLoad, EventLogFileLoad, LandingFileLoad
 from runledger.streaming.lifecycle_state import LifecycleUpdates
 from runledger.streaming.publishing import Ledger, publish_views
@@ -316,3 +317,19 @@ def test_known_ends_apply_at_once_and_no_python_holds_an_application(spark, scra
     for view in (updates.job_metrics, updates.stage_metrics, updates.application_metrics, updates.hourly_stage_load, updates.failed_job_alerts):
         plan = view()._jdf.queryExecution().toString()
         assert "Pandas" not in plan and "Python" not in plan
+
+
+def test_state_of_a_stream_needs_no_python_workers_and_no_shuffle(spark, scratch):
+    """Reading what a stream wrote before, or nothing yet, is a plain scan of the finished folders."""
+    root = f"{scratch}/batches-{uuid.uuid4().hex[:8]}"
+    read = lambda *parts: read_batches(spark, root, LIFECYCLE_EVENTS, parts)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan(read()) and read().collect() == []
+    write_batch(frame(spark, [ev("a", "APP_END", 5), ev("a", "JOB_END", 4, job=1)]), root, 0, partition_by="kind")
+    write_batch(frame(spark, [ev("a", "APP_END", 6)]), root, 0, partition_by="kind")  # the batch again
+    write_batch(frame(spark, [ev("b", "APP_END", 7), ev("b", "JOB_END", 3, job=2)]), root, 1, partition_by="kind")
+    os.makedirs(f"{root}/batch_id=1/attempt=9999999999999999999")  # a write that was stopped
+    assert sorted((r.spark_app_id, r.event_time_ms, r.batch_id) for r in read().collect()) == [("a", 6, 0), ("b", 3, 1), ("b", 7, 1)]
+    assert sorted((r.event_time_ms, r.kind) for r in read("kind=APP_END").collect()) == [(6, "APP_END"), (7, "APP_END")]
+    assert read("kind=APP_START").collect() == []
+    assert "Exchange" not in plan(read())
