@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runledger.operators.lifecycle import gate_events
 from runledger.operators.merge import unseen_records
 from runledger.plans.loads import RECORDS
 from runledger.schemas import TABLE_KEYS, TABLE_SCHEMAS, column_names
 from runledger.sources.tables import MetricStore
+from runledger.streaming.batch_output import no_rows
 from runledger.streaming.lifecycle_state import LifecycleUpdates
 
 #: What a publish does with a key: store a new row, replace the stream's own row, or take it back.
@@ -42,7 +42,7 @@ class Ledger:
         extra = [T.StructField("action", T.StringType()), T.StructField("version", T.LongType())]
         schema = T.StructType(TABLE_SCHEMAS[self.table].fields + extra)
         if not folders:
-            return self.store.spark.createDataFrame([], schema)
+            return no_rows(self.store.spark, schema)
         return self.store.spark.read.schema(schema).option("basePath", self.root).parquet(*folders)
 
     def rows(self) -> DataFrame:
@@ -96,7 +96,7 @@ def publish_views(store: MetricStore, views: LifecycleUpdates, run_id: str) -> D
     report = lambda run: f"{root}/published/run={run}"
     done = {path.rsplit("=", 1)[1] for path in store._complete_folders(report("*"))}
     started = {path.rsplit("/run=", 1)[1].split("/")[0] for path in store._complete_folders(f"{root}/ledger/*/version=*/run=*/attempt=*")}
-    kept = gate_events(views.events()).persist()  # all records follow from these
+    kept = views.kept().persist()  # all records follow from these
     try:
         for run in [*sorted(started - done - {run_id}), *([run_id] if run_id not in done else [])]:
             totals = []
