@@ -140,7 +140,14 @@ def read_eventlog_events(lines: DataFrame) -> DataFrame:
     kind = F.lit(None).cast("string")
     for event, k in EVENT_KINDS.items():
         kind = F.when(F.col("_e.Event") == event, F.lit(k)).otherwise(kind)
-    rows = parse_event_lines(lines).filter(F.col("_valid")).withColumn("kind", kind).filter(F.col("kind").isNotNull())
+    # Most lines are of other events. A name that is not written out can only hide behind an escape.
+    named = F.col("line").rlike("|".join([*EVENT_KINDS, r"\\u"]))
+    # Filters would be moved below a plain column and decode the line again for each use; explode decodes it once.
+    decoded = lines.where(named & is_one_json_object("line")).select(
+        app_id_from_log_path(F.col("log_path")).alias("spark_app_id"),
+        F.explode(F.array(F.from_json("line", EVENT_SCHEMA, JSON_OPTIONS))).alias("_e"),
+    )
+    rows = decoded.withColumn("kind", kind).filter(F.col("kind").isNotNull())
     e = F.col("_e")
     info = e.getField("Stage Info")
     is_app = F.col("kind").isin(APP_START, APP_END)

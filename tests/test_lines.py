@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from runledger.functions import is_one_json_object, parse_epoch_or_iso
 from runledger.schemas import LANDING_LINES, LOG_LINES
 from runledger.sources import driver_log, landing, metric_log
+from runledger.sources.eventlog import read_eventlog_events
 from tests.events import ev, frame, metrics
 
 
@@ -151,3 +152,17 @@ def test_times_never_stop_a_load(spark):
 def test_only_text_that_every_json_reader_accepts_is_valid(spark, text, valid):
     df = spark.createDataFrame([(text,)], "line string")
     assert df.select(is_one_json_object("line")).first()[0] is valid
+
+
+def test_events_are_decoded_once_and_found_behind_escapes(spark):
+    """Made-up event-log lines: one name is written with an escape, one stands in another event's text."""
+    rows = [
+        '{"Event":"SparkListenerApplicationEnd","Timestamp":5}',
+        r'{"Event":"\u0053parkListenerApplicationEnd","Timestamp":6}',
+        '{"Event":"Other","Timestamp":7,"App Name":"SparkListenerApplicationEnd"}',
+        '{"Event":"SparkListenerApplicationEnd","Timestamp":8} and more',
+    ]
+    lines = spark.createDataFrame([("/logs/eventlog_v2_a/events_1_a", i, line) for i, line in enumerate(rows)], LOG_LINES)
+    events = read_eventlog_events(lines)
+    assert sorted(r.event_time_ms for r in events.collect()) == [5, 6]
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("StructField(Event,") == 1
