@@ -375,6 +375,16 @@ def test_language_model_knows_every_word(spark):
         assert got[len(texts) - 1].perplexity > 500
 
 
+def test_pairs_of_words_that_occur_once_need_no_look_up(spark, monkeypatch):
+    made, pairs = [], backoff_lm._pairs
+    monkeypatch.setattr(backoff_lm, "_pairs", lambda *given: made.append(pairs(*given)) or made[-1])
+    texts = [*(f"only{i} here{i} stands{i}" for i in range(20)), "twice there", "twice there"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(backoff_lm.score_documents(spark, docs, held_words=0))
+    assert [got[i].log_score for i in range(len(texts))] == pytest.approx(plain_scores(texts))
+    assert made[-1].count() == 20 + 4  # a sum for each text of such words, and the pairs of the two others
+
+
 def test_toxicity_learns_pairs(spark):
     """Made-up words: either alone is harmless, both together are not."""
     rows = []
